@@ -19,8 +19,10 @@ def code_key(code: Column) -> Column:
     zeros are dropped (a code of only zeros becomes '0'). Any other code is
     kept exactly, without trimming. A null code stays null.
     """
+    all_digits = (F.length(code) > 0) & (F.length(F.translate(code, "0123456789", "")) == 0)
+    stripped = F.ltrim(code, F.lit("0"))
     return F.when(
-        code.rlike("^[0-9]+$"), F.regexp_replace(code, "^0+(?=[0-9])", "")
+        all_digits, F.when(stripped == "", F.lit("0")).otherwise(stripped)
     ).otherwise(code)
 
 

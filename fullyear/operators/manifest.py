@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.functions import period_month, period_selected, period_year
-from fullyear.operators.sizing import has_at_most
+from fullyear.operators.sizing import at_most
 
 
 def listed(cfg: EstimateConfig = DEFAULT) -> Column:
@@ -61,10 +61,12 @@ def lines_of(
     stamps the period. A longer file list is joined without the literal.
     """
     periods = files.select("file_path", "year", "month")
-    if has_at_most(periods, cfg.pushdown_files):
-        paths = [r.file_path for r in periods.select("file_path").collect()]
-        rows = rows.where(F.col("file_path").isin(paths))
-        periods = F.broadcast(periods)
+    listed_files = at_most(periods, cfg.pushdown_files)
+    if listed_files is not None:
+        rows = rows.where(F.col("file_path").isin([r.file_path for r in listed_files]))
+        periods = F.broadcast(
+            rows.sparkSession.createDataFrame(listed_files, periods.schema)
+        )
     return rows.join(periods, "file_path")
 
 

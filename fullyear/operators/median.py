@@ -28,10 +28,12 @@ BUCKET_TARGET = 50_000
 MAX_BUCKETS = 10_000
 
 
-def _largest_key(values: DataFrame, keys: list[str], column: str) -> int:
+def largest_key(values: DataFrame, keys: list[str], column: str | None = None) -> int:
+    """Most rows of any key, counting only non-null ``column`` values when given."""
+    if column is not None:
+        values = values.where(F.col(column).isNotNull())
     row = (
-        values.where(F.col(column).isNotNull())
-        .groupBy(*keys)
+        values.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.max("n").alias("m"))
         .first()
@@ -99,12 +101,16 @@ def exact_median(
     keys: list[str],
     column: str,
     max_in_memory: int,
+    largest: int | None = None,
 ) -> DataFrame:
     """keys..., column: the exact median of ``column`` per key, nulls ignored.
 
-    Keys without a non-null value do not appear.
+    Keys without a non-null value do not appear. ``largest``, when given,
+    is an upper bound on the non-null values of any key, which saves
+    counting them.
     """
-    largest = _largest_key(values, keys, column)
+    if largest is None:
+        largest = largest_key(values, keys, column)
     if largest <= max_in_memory:
         return (
             values.where(F.col(column).isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.functions import code_key, product_group
-from fullyear.operators.sizing import broadcast_if_small
+from fullyear.operators.sizing import broadcast_if_bounded
 
 
 def product_groups(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
@@ -65,22 +65,18 @@ def product_matches(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFra
     multiplying the line. The table is marked for broadcast when it is
     within the configured bound.
     """
-    matches = (
-        product_groups(master, cfg)
-        .groupBy("code_key", "product_group")
-        .agg(F.count(F.lit(1)).alias("n_match"))
+    kept = product_groups(master, cfg)
+    matches = kept.groupBy("code_key", "product_group").agg(
+        F.count(F.lit(1)).alias("n_match")
     )
-    return broadcast_if_small(matches, cfg.broadcast_rows)
+    return broadcast_if_bounded(matches, kept, cfg.broadcast_rows)
 
 
 def match_keys(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """code_key, n_match: kept master rows per key over all groups."""
-    keys = (
-        product_groups(master, cfg)
-        .groupBy("code_key")
-        .agg(F.count(F.lit(1)).alias("n_match"))
-    )
-    return broadcast_if_small(keys, cfg.broadcast_rows)
+    kept = product_groups(master, cfg)
+    keys = kept.groupBy("code_key").agg(F.count(F.lit(1)).alias("n_match"))
+    return broadcast_if_bounded(keys, kept, cfg.broadcast_rows)
 
 
 def join_on_code(lines: DataFrame, dim: DataFrame, how: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.functions import scaled_ratio
-from fullyear.operators.median import exact_median
+from fullyear.operators.median import exact_median, largest_key
 
 SERIES = ("outlet_id", "product_group")
 PROFILE_KEYS = ("product_group", "month")
@@ -119,8 +119,9 @@ def median_index(fact: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     values = median_values(fact, cfg)
     keys = list(PROFILE_KEYS)
     result = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
+    largest = largest_key(values, keys)
     for m in cfg.measures:
-        med = exact_median(values, keys, _index(m), cfg.median_in_memory)
+        med = exact_median(values, keys, _index(m), cfg.median_in_memory, largest)
         result = result.join(
             F.broadcast(med.withColumnRenamed(_index(m), _median(m))), keys, "left"
         )

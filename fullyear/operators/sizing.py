@@ -8,7 +8,7 @@ split skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,19 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
+    """The rows of ``df`` when it has at most ``max_rows`` of them, else None.
+
+    One job reads at most ``max_rows + 1`` rows, so an oversized input is
+    never collected.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def broadcast_if_bounded(df: DataFrame, bounded_by: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when ``bounded_by``, which has at least as
+    many rows as ``df``, has at most ``max_rows`` rows."""
+    return F.broadcast(df) if has_at_most(bounded_by, max_rows) else df

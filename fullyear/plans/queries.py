@@ -36,7 +36,14 @@ def _tables(spark: SparkSession, tables_dir: str) -> ExtractTables:
 
 
 def _fact(spark: SparkSession, tables_dir: str, cfg: EstimateConfig) -> DataFrame:
-    return ingest.monthly_fact(_tables(spark, tables_dir), cfg)
+    """The monthly fact, written to a run folder and read back.
+
+    Later steps take several passes over the fact (size checks, medians,
+    the estimate plan); reading the stored table keeps each pass from
+    re-reading the raw lines, and cuts the lineage.
+    """
+    store = TableStore.new_run(spark, "monthly-fact")
+    return batch.build_monthly_fact(_tables(spark, tables_dir), store, cfg)
 
 
 def with_views(sql: str, **views: str) -> str:
@@ -397,7 +404,8 @@ MONTHLY_FACT_UPSERT_SQL = MONTHLY_FACT_SQL
 
 
 def estimate_revisions(spark, tables_dir, cfg=DEFAULT, cutoff=CUTOFF):
-    return incremental.revisions_after(_tables(spark, tables_dir), cutoff, cfg)
+    store = TableStore.new_run(spark, "estimate-revisions")
+    return incremental.revisions_after(_tables(spark, tables_dir), cutoff, cfg, store)
 
 
 ESTIMATE_REVISIONS_SQL = with_views(
