@@ -13,7 +13,7 @@ def data_root() -> str:
     """Folder holding the scale folders, from the environment."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 
@@ -25,6 +25,7 @@ def spark():
         .appName("fullyear-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{work}/shared")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
@@ -48,7 +49,4 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd tables")
-    return path
+    return os.path.join(data_root(), "odd")
