@@ -118,8 +118,14 @@ def median_index(fact: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Exact medians of the own indices per (product_group, month), with n_values."""
     values = median_values(fact, cfg)
     keys = list(PROFILE_KEYS)
-    result = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
     largest = largest_key(values, keys)
+    if largest <= cfg.median_in_memory:
+        # Every pair fits in one task: all medians and the count in one aggregate.
+        return values.groupBy(*keys).agg(
+            *[F.median(_index(m)).alias(_median(m)) for m in cfg.measures],
+            F.count(F.lit(1)).alias("n_values"),
+        )
+    result = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
     for m in cfg.measures:
         med = exact_median(values, keys, _index(m), cfg.median_in_memory, largest)
         result = result.join(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fullyear.config import EstimateConfig
 from fullyear.plans import queries as q
 
 from compare import rows_match
@@ -46,3 +47,13 @@ def test_matches_reference_sql(spark, small_dir, name):
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     ok, message = rows_match(getattr(q, name)(spark, odd_dir), odd_dir, getattr(q, f"{name.upper()}_SQL"))
     assert ok, message
+
+
+@pytest.mark.parametrize("name", ["median_index", "seasonal_profile_build", "annual_estimates"])
+def test_distributed_median_path_matches_reference_sql(spark, odd_dir, name):
+    # A bound of zero values per pair sends every median through rank selection.
+    cfg = EstimateConfig(median_in_memory=0)
+    ok, message = rows_match(
+        getattr(q, name)(spark, odd_dir, cfg), odd_dir, getattr(q, f"{name.upper()}_SQL")
+    )
+    assert ok, message
