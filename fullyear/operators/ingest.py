@@ -62,10 +62,18 @@ def weighted_rollup(joined: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def fact_from_lines(
-    lines: DataFrame, master: DataFrame, cfg: EstimateConfig = DEFAULT
+    lines: DataFrame,
+    master: DataFrame,
+    cfg: EstimateConfig = DEFAULT,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
-    """Monthly fact of lines already stamped with year and month."""
-    joined = join_on_code(kept(lines, cfg), product_matches(master, cfg), "inner")
+    """Monthly fact of lines already stamped with year and month.
+
+    ``matches`` is the ``product_matches`` table of ``master`` when the
+    caller already has it.
+    """
+    matches = product_matches(master, cfg) if matches is None else matches
+    joined = join_on_code(kept(lines, cfg), matches, "inner")
     return weighted_rollup(joined, FACT_KEYS)
 
 

@@ -51,7 +51,10 @@ def selected_files(files: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame
 
 
 def lines_of(
-    rows: DataFrame, files: DataFrame, cfg: EstimateConfig = DEFAULT
+    rows: DataFrame,
+    files: DataFrame,
+    cfg: EstimateConfig = DEFAULT,
+    listed_files: list | None = None,
 ) -> DataFrame:
     """Lines of the given files, stamped with their file's year and month.
 
@@ -59,9 +62,12 @@ def lines_of(
     number of files their paths also go into the scan as a literal filter,
     so storage can skip row groups of other files; the broadcast join then
     stamps the period. A longer file list is joined without the literal.
+    ``listed_files``, when the caller has already collected the rows of
+    ``files``, saves collecting them again.
     """
     periods = files.select("file_path", "year", "month")
-    listed_files = at_most(periods, cfg.pushdown_files)
+    if listed_files is None:
+        listed_files = at_most(periods, cfg.pushdown_files)
     if listed_files is not None:
         rows = rows.where(F.col("file_path").isin([r.file_path for r in listed_files]))
         periods = F.broadcast(
