@@ -61,14 +61,24 @@ def build_quarantine(
 def check_one_row_per_series(estimates: DataFrame, fact: DataFrame) -> None:
     """Fail unless ``estimates`` has exactly one row per series of ``fact``."""
     keys = list(SERIES)
-    repeated = estimates.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        raise CheckFailed("a series has more than one estimate row")
-    series = fact.select(*keys).distinct()
-    missing = series.join(estimates.select(*keys), keys, "left_anti").limit(1).count()
-    extra = estimates.select(*keys).join(series, keys, "left_anti").limit(1).count()
-    if missing or extra:
-        raise CheckFailed("the estimate rows do not match the series of the monthly fact")
+    rows_per_series = estimates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    series = fact.select(*keys).distinct().withColumn("_in_fact", F.lit(True))
+    counts = (
+        rows_per_series.join(series, keys, "full")
+        .agg(
+            F.count_if(F.col("_n") > 1).alias("repeated"),
+            F.count_if(F.col("_n").isNull()).alias("missing"),
+            F.count_if(F.col("_in_fact").isNull()).alias("extra"),
+        )
+        .first()
+    )
+    if counts["repeated"]:
+        raise CheckFailed(f"{counts['repeated']} series have more than one estimate row")
+    if counts["missing"] or counts["extra"]:
+        raise CheckFailed(
+            f"estimate rows do not match the series of the monthly fact: "
+            f"{counts['missing']} missing, {counts['extra']} without a series"
+        )
 
 
 def build_estimates(

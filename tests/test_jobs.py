@@ -88,3 +88,13 @@ def test_profile_check_rejects_a_bad_profile(spark):
     assert profile_sum_errors(bad) and "units=11.0" in profile_sum_errors(bad)[0]
     good = bad.withColumn("units_index", F.lit(6.0))
     assert profile_sum_errors(good) == []
+
+
+def test_series_check_catches_missing_and_repeated_rows(spark, small_dir):
+    fact = ingest.monthly_fact(read_tables(spark, small_dir))
+    series = fact.select("outlet_id", "product_group").distinct()
+    batch.check_one_row_per_series(series, fact)
+    with pytest.raises(batch.CheckFailed, match="more than one"):
+        batch.check_one_row_per_series(series.unionByName(series.limit(1)), fact)
+    with pytest.raises(batch.CheckFailed, match="missing"):
+        batch.check_one_row_per_series(series.orderBy("outlet_id").offset(1), fact)
