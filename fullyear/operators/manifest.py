@@ -99,6 +99,21 @@ def lines_per_file(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def lines_per_listed_file(
+    rows: DataFrame, files: DataFrame, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    """file_path, n_lines for the files of ``files`` that have lines.
+
+    A bounded file list is pushed into the scan, so storage skips row
+    groups of other files; only the path column is read.
+    """
+    paths = rows.select("file_path")
+    listed_files = at_most(files.select("file_path"), cfg.pushdown_files)
+    if listed_files is not None:
+        paths = paths.where(F.col("file_path").isin([r.file_path for r in listed_files]))
+    return lines_per_file(paths)
+
+
 def skipped_files(
     files: DataFrame, rows: DataFrame, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:
@@ -110,7 +125,7 @@ def skipped_files(
         "file_path",
         F.when(is_listed, F.lit("bad_period")).otherwise(F.lit("not_listed")).alias("reason"),
     )
-    counts = lines_per_file(rows.select("file_path"))
+    counts = lines_per_listed_file(rows, skipped, cfg)
     return skipped.join(counts, "file_path", "left").select(
         "file_path", "reason", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")
     )
@@ -121,7 +136,7 @@ def period_deliveries(
 ) -> DataFrame:
     """Per period of the selected files: files, lines and the delivery window."""
     sel = selected_files(files, cfg)
-    counts = lines_per_file(rows.select("file_path"))
+    counts = lines_per_listed_file(rows, sel, cfg)
     return (
         sel.join(counts, "file_path", "left")
         .groupBy("year", "month")
