@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.operators.estimate import annual_estimates
 from fullyear.operators.ingest import extract_row_quarantine, ingest_audit, monthly_fact
+from fullyear.operators.manifest import selected_files
+from fullyear.operators.sizing import at_most
 from fullyear.operators.seasonality import SERIES, profile_sum_errors, seasonal_profile
+from fullyear.sources.files import (
+    list_delivered_files,
+    read_extract_lines,
+    read_product_master_file,
+)
 from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
 
@@ -107,7 +114,16 @@ def run_annual_estimates(
     folder under the session's shared folder). Running again into the same
     folder replaces the tables with identical ones.
     """
-    tables = read_tables(spark, tables_dir)
+    return run_on_tables(spark, read_tables(spark, tables_dir), output_dir, cfg)
+
+
+def run_on_tables(
+    spark: SparkSession,
+    tables: ExtractTables,
+    output_dir: str | None = None,
+    cfg: EstimateConfig = DEFAULT,
+) -> DataFrame:
+    """The batch run over already-read input tables; see ``run_annual_estimates``."""
     store = (
         TableStore(spark, output_dir)
         if output_dir
@@ -117,3 +133,26 @@ def run_annual_estimates(
     fact = build_monthly_fact(tables, store, cfg)
     profile = build_profile(fact, store, cfg)
     return build_estimates(fact, profile, store, cfg)
+
+
+def run_on_delivery_folder(
+    spark: SparkSession,
+    delivery_dir: str,
+    master_path: str,
+    output_dir: str | None = None,
+    cfg: EstimateConfig = DEFAULT,
+) -> DataFrame:
+    """The batch run straight on a delivery folder and a delimited product master.
+
+    The folder is listed without reading content; only the lines of the
+    files selected by name are read.
+    """
+    listing = list_delivered_files(spark, delivery_dir)
+    paths = at_most(selected_files(listing, cfg).select("file_path"), cfg.pushdown_files)
+    if paths is None:
+        raise ValueError(
+            f"more than {cfg.pushdown_files} extract files selected; raise pushdown_files"
+        )
+    rows = read_extract_lines(spark, delivery_dir, sorted(r.file_path for r in paths))
+    master = read_product_master_file(spark, master_path)
+    return run_on_tables(spark, ExtractTables(listing, rows, master), output_dir, cfg)
