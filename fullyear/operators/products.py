@@ -30,11 +30,12 @@ def product_groups(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFram
 
 
 def product_group_counts(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
-    """Master rows per product group."""
+    """Master rows per product group, largest group first."""
     return (
         product_groups(master, cfg)
         .groupBy("product_group")
         .agg(F.count(F.lit(1)).alias("n_products"))
+        .orderBy(F.desc("n_products"), "product_group")
     )
 
 

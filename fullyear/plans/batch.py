@@ -43,8 +43,12 @@ def build_monthly_fact(
 def build_profile(
     fact: DataFrame, store: TableStore, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:
-    """Write the seasonal profile learned from ``fact`` and check its sums."""
-    profile = store.write(seasonal_profile(fact, cfg), "profile")
+    """Write the seasonal profile learned from ``fact``, in group and month order, and check its sums.
+
+    The profile has at most groups x periods rows, so ordering it is free.
+    """
+    ordered = seasonal_profile(fact, cfg).orderBy("product_group", "month").coalesce(1)
+    profile = store.write(ordered, "profile")
     errors = profile_sum_errors(profile, cfg)
     if errors:
         raise CheckFailed("profile indices do not sum to 12: " + "; ".join(errors))
