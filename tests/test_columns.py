@@ -78,3 +78,33 @@ def test_product_group_and_ratio(spark):
         scaled_ratio(F.col("a"), F.col("b"), 12)
     )
     assert [r[0] for r in ratios.collect()] == [6.0, None, None]
+
+
+def python_code_key(code):
+    """The key rule stated in plain Python: all-ASCII-digit codes by numeric value."""
+    if code is None:
+        return None
+    if code and all(c in "0123456789" for c in code):
+        return code.lstrip("0") or "0"
+    return code
+
+
+def test_code_key_matches_its_plain_statement(spark):
+    hypothesis = pytest.importorskip("hypothesis")
+    st = hypothesis.strategies
+    codes = st.one_of(
+        st.none(),
+        st.text(alphabet="0123456789", max_size=12),
+        st.text(alphabet="0012a X-+.١１", max_size=8),
+    )
+    samples = []
+
+    @hypothesis.given(st.lists(codes, min_size=1, max_size=50))
+    @hypothesis.settings(max_examples=40, deadline=None)
+    def collect(batch):
+        samples.extend(batch)
+
+    collect()
+    df = spark.createDataFrame([(c,) for c in samples], "c string")
+    got = [r["k"] for r in df.select(code_key(F.col("c")).alias("k")).collect()]
+    assert got == [python_code_key(c) for c in samples]

@@ -28,3 +28,15 @@ def test_no_python_or_cartesian_nodes(spark, small_dir, name):
     text = plan_text(getattr(q, name)(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text, node
+
+
+def test_raw_lines_cross_one_exchange_after_partial_aggregation(spark, small_dir):
+    text = plan_text(ingest.monthly_fact(read_tables(spark, small_dir)))
+    fact_exchanges = [
+        line for line in text.splitlines()
+        if "Exchange hashpartitioning(outlet_id" in line
+    ]
+    assert len(fact_exchanges) == 1
+    lines = text.splitlines()
+    below = lines[lines.index(fact_exchanges[0]) + 1]
+    assert "HashAggregate" in below and "partial_sum" in below
