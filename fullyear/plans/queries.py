@@ -55,14 +55,18 @@ def with_views(sql: str, **views: str) -> str:
 # Listing and lines.
 
 
-def extract_manifest(spark, tables_dir, cfg=DEFAULT):
+def extract_manifest(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return manifest.extract_manifest(_tables(spark, tables_dir).files, cfg)
 
 
 EXTRACT_MANIFEST_SQL = manifest.EXTRACT_MANIFEST_SQL
 
 
-def extract_rows_with_period(spark, tables_dir, cfg=DEFAULT):
+def extract_rows_with_period(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     t = _tables(spark, tables_dir)
     return manifest.selected_lines(t.rows, t.files, cfg)
 
@@ -70,7 +74,9 @@ def extract_rows_with_period(spark, tables_dir, cfg=DEFAULT):
 EXTRACT_ROWS_WITH_PERIOD_SQL = manifest.EXTRACT_ROWS_WITH_PERIOD_SQL
 
 
-def skipped_files(spark, tables_dir, cfg=DEFAULT):
+def skipped_files(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     t = _tables(spark, tables_dir)
     return manifest.skipped_files(t.files, t.rows, cfg)
 
@@ -78,7 +84,9 @@ def skipped_files(spark, tables_dir, cfg=DEFAULT):
 SKIPPED_FILES_SQL = manifest.SKIPPED_FILES_SQL
 
 
-def period_deliveries(spark, tables_dir, cfg=DEFAULT):
+def period_deliveries(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     t = _tables(spark, tables_dir)
     return manifest.period_deliveries(t.files, t.rows, cfg)
 
@@ -86,14 +94,18 @@ def period_deliveries(spark, tables_dir, cfg=DEFAULT):
 PERIOD_DELIVERIES_SQL = manifest.PERIOD_DELIVERIES_SQL
 
 
-def duplicate_extract_rows(spark, tables_dir, cfg=DEFAULT):
+def duplicate_extract_rows(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return ingest.duplicate_extract_rows(_tables(spark, tables_dir).rows)
 
 
 DUPLICATE_EXTRACT_ROWS_SQL = ingest.DUPLICATE_EXTRACT_ROWS_SQL
 
 
-def source_tag_summary(spark, tables_dir, cfg=DEFAULT):
+def source_tag_summary(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return ingest.source_tag_summary(_tables(spark, tables_dir), cfg)
 
 
@@ -103,21 +115,27 @@ SOURCE_TAG_SUMMARY_SQL = ingest.SOURCE_TAG_SUMMARY_SQL
 # Product master.
 
 
-def product_groups(spark, tables_dir, cfg=DEFAULT):
+def product_groups(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return products.product_groups(_tables(spark, tables_dir).master, cfg)
 
 
 PRODUCT_GROUPS_SQL = products.PRODUCT_GROUPS_SQL
 
 
-def product_group_counts(spark, tables_dir, cfg=DEFAULT):
+def product_group_counts(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return products.product_group_counts(_tables(spark, tables_dir).master, cfg)
 
 
 PRODUCT_GROUP_COUNTS_SQL = products.PRODUCT_GROUP_COUNTS_SQL
 
 
-def duplicate_master_codes(spark, tables_dir, cfg=DEFAULT):
+def duplicate_master_codes(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return products.duplicate_master_codes(_tables(spark, tables_dir).master)
 
 
@@ -127,21 +145,27 @@ DUPLICATE_MASTER_CODES_SQL = products.DUPLICATE_MASTER_CODES_SQL
 # Ingest.
 
 
-def enriched_extract_rows(spark, tables_dir, cfg=DEFAULT):
+def enriched_extract_rows(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return ingest.enriched_extract_rows(_tables(spark, tables_dir), cfg)
 
 
 ENRICHED_EXTRACT_ROWS_SQL = ingest.ENRICHED_EXTRACT_ROWS_SQL
 
 
-def unmatched_product_codes(spark, tables_dir, cfg=DEFAULT):
+def unmatched_product_codes(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return ingest.unmatched_product_codes(_tables(spark, tables_dir), cfg)
 
 
 UNMATCHED_PRODUCT_CODES_SQL = ingest.UNMATCHED_PRODUCT_CODES_SQL
 
 
-def extract_row_quarantine(spark, tables_dir, cfg=DEFAULT):
+def extract_row_quarantine(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     store = TableStore.new_run(spark, "extract-row-quarantine")
     return batch.build_quarantine(_tables(spark, tables_dir), store, cfg)
 
@@ -149,7 +173,9 @@ def extract_row_quarantine(spark, tables_dir, cfg=DEFAULT):
 EXTRACT_ROW_QUARANTINE_SQL = ingest.EXTRACT_ROW_QUARANTINE_SQL
 
 
-def ingest_audit(spark, tables_dir, cfg=DEFAULT):
+def ingest_audit(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     store = TableStore.new_run(spark, "ingest-audit")
     t = _tables(spark, tables_dir)
     audit = batch.build_ingest_audit(t, store, cfg)
@@ -160,14 +186,18 @@ def ingest_audit(spark, tables_dir, cfg=DEFAULT):
 INGEST_AUDIT_SQL = ingest.INGEST_AUDIT_SQL
 
 
-def file_monthly_rollup(spark, tables_dir, cfg=DEFAULT):
+def file_monthly_rollup(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return ingest.file_monthly_rollup(_tables(spark, tables_dir), cfg)
 
 
 FILE_MONTHLY_ROLLUP_SQL = ingest.FILE_MONTHLY_ROLLUP_SQL
 
 
-def monthly_fact_build(spark, tables_dir, cfg=DEFAULT):
+def monthly_fact_build(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     store = TableStore.new_run(spark, "monthly-fact")
     return batch.build_monthly_fact(_tables(spark, tables_dir), store, cfg)
 
@@ -179,14 +209,18 @@ MONTHLY_FACT_BUILD_SQL = MONTHLY_FACT_SQL
 # Series shape and coverage.
 
 
-def month_totals(spark, tables_dir, cfg=DEFAULT):
+def month_totals(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return coverage.month_totals(_fact(spark, tables_dir, cfg))
 
 
 MONTH_TOTALS_SQL = with_views(coverage.MONTH_TOTALS_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def repeated_month_series(spark, tables_dir, cfg=DEFAULT):
+def repeated_month_series(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return coverage.repeated_month_series(_fact(spark, tables_dir, cfg))
 
 
@@ -195,14 +229,18 @@ REPEATED_MONTH_SERIES_SQL = with_views(
 )
 
 
-def outlet_coverage(spark, tables_dir, cfg=DEFAULT):
+def outlet_coverage(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return coverage.outlet_coverage(_fact(spark, tables_dir, cfg), cfg)
 
 
 OUTLET_COVERAGE_SQL = with_views(coverage.OUTLET_COVERAGE_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def series_missing_months(spark, tables_dir, cfg=DEFAULT):
+def series_missing_months(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return coverage.series_missing_months(_fact(spark, tables_dir, cfg), cfg)
 
 
@@ -211,14 +249,18 @@ SERIES_MISSING_MONTHS_SQL = with_views(
 )
 
 
-def series_stats(spark, tables_dir, cfg=DEFAULT):
+def series_stats(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.series_stats(_fact(spark, tables_dir, cfg), cfg)
 
 
 SERIES_STATS_SQL = with_views(seasonality.SERIES_STATS_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def panel_series(spark, tables_dir, cfg=DEFAULT):
+def panel_series(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.panel_series(_fact(spark, tables_dir, cfg), cfg)
 
 
@@ -228,35 +270,45 @@ PANEL_SERIES_SQL = with_views(seasonality.PANEL_SERIES_SQL, monthly_fact=MONTHLY
 # Indices and profile.
 
 
-def own_index(spark, tables_dir, cfg=DEFAULT):
+def own_index(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.own_index(_fact(spark, tables_dir, cfg), cfg)
 
 
 OWN_INDEX_SQL = with_views(seasonality.OWN_INDEX_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def panel_index(spark, tables_dir, cfg=DEFAULT):
+def panel_index(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.panel_index(_fact(spark, tables_dir, cfg), cfg)
 
 
 PANEL_INDEX_SQL = with_views(seasonality.PANEL_INDEX_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def median_index(spark, tables_dir, cfg=DEFAULT):
+def median_index(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.median_index(_fact(spark, tables_dir, cfg), cfg)
 
 
 MEDIAN_INDEX_SQL = with_views(seasonality.MEDIAN_INDEX_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def profile_months(spark, tables_dir, cfg=DEFAULT):
+def profile_months(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.profile_months(_fact(spark, tables_dir, cfg), cfg)
 
 
 PROFILE_MONTHS_SQL = with_views(seasonality.PROFILE_MONTHS_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def seasonal_profile_build(spark, tables_dir, cfg=DEFAULT):
+def seasonal_profile_build(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     store = TableStore.new_run(spark, "seasonal-profile")
     fact = batch.build_monthly_fact(_tables(spark, tables_dir), store, cfg)
     return batch.build_profile(fact, store, cfg)
@@ -268,18 +320,24 @@ SEASONAL_PROFILE_SQL = with_views(
 SEASONAL_PROFILE_BUILD_SQL = SEASONAL_PROFILE_SQL
 
 
-def seasonal_profile_approx(spark, tables_dir, cfg=DEFAULT):
+def seasonal_profile_approx(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.seasonal_profile_approx(_fact(spark, tables_dir, cfg), cfg)
 
 
-def profile_totals(spark, tables_dir, cfg=DEFAULT):
+def profile_totals(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return seasonality.profile_totals(_fact(spark, tables_dir, cfg), cfg)
 
 
 PROFILE_TOTALS_SQL = with_views(seasonality.PROFILE_TOTALS_SQL, monthly_fact=MONTHLY_FACT_SQL)
 
 
-def indexed_month_totals(spark, tables_dir, cfg=DEFAULT):
+def indexed_month_totals(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     fact = _fact(spark, tables_dir, cfg)
     return estimate.indexed_month_totals(fact, seasonality.median_index(fact, cfg), cfg)
 
@@ -299,47 +357,64 @@ _PROFILE_VIEWS = {
 }
 
 
-def _fact_and_profile(spark, tables_dir, cfg):
+def _fact_and_profile(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig
+) -> tuple[DataFrame, DataFrame]:
     fact = _fact(spark, tables_dir, cfg)
     return fact, seasonality.seasonal_profile(fact, cfg)
 
 
-def indexed_sales(spark, tables_dir, cfg=DEFAULT):
+def indexed_sales(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return estimate.indexed_sales(*_fact_and_profile(spark, tables_dir, cfg), cfg)
 
 
 INDEXED_SALES_SQL = with_views(estimate.INDEXED_SALES_SQL, **_PROFILE_VIEWS)
 
 
-def series_summary(spark, tables_dir, cfg=DEFAULT):
+def series_summary(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return estimate.series_summary(*_fact_and_profile(spark, tables_dir, cfg), cfg)
 
 
 SERIES_SUMMARY_SQL = with_views(estimate.SERIES_SUMMARY_SQL, **_PROFILE_VIEWS)
 
 
-def annual_estimates(spark, tables_dir, cfg=DEFAULT):
+def annual_estimates(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return estimate.annual_estimates(*_fact_and_profile(spark, tables_dir, cfg), cfg)
 
 
 ANNUAL_ESTIMATES_SQL = with_views(estimate.ANNUAL_ESTIMATES_SQL, **_PROFILE_VIEWS)
 
 
-def annual_estimate_run(spark, tables_dir, cfg=DEFAULT):
+def annual_estimate_run(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return batch.run_annual_estimates(spark, tables_dir, cfg=cfg)
 
 
 ANNUAL_ESTIMATE_RUN_SQL = ANNUAL_ESTIMATES_SQL
 
 
-def annual_estimates_legacy(spark, tables_dir, cfg=DEFAULT):
+def annual_estimates_legacy(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return estimate.annual_estimates_legacy(*_fact_and_profile(spark, tables_dir, cfg), cfg)
 
 
 ANNUAL_ESTIMATES_LEGACY_SQL = with_views(estimate.ANNUAL_ESTIMATES_LEGACY_SQL, **_PROFILE_VIEWS)
 
 
-def annual_estimates_for_year(spark, tables_dir, cfg=DEFAULT, years=YEARS):
+def annual_estimates_for_year(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] = YEARS,
+) -> DataFrame:
     fact = _fact(spark, tables_dir, cfg).where(F.col("year").isin(*years))
     return incremental.estimates_from_fact(fact, cfg)
 
@@ -354,7 +429,9 @@ ANNUAL_ESTIMATES_FOR_YEAR_SQL = with_views(
 )
 
 
-def estimate_status(spark, tables_dir, cfg=DEFAULT):
+def estimate_status(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return estimate.estimate_status(annual_estimates(spark, tables_dir, cfg), cfg)
 
 
@@ -363,7 +440,9 @@ ESTIMATE_STATUS_SQL = with_views(
 )
 
 
-def group_annual_totals(spark, tables_dir, cfg=DEFAULT):
+def group_annual_totals(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
     return estimate.group_annual_totals(annual_estimates(spark, tables_dir, cfg))
 
 
@@ -375,7 +454,12 @@ GROUP_ANNUAL_TOTALS_SQL = with_views(
 # Deliveries over time.
 
 
-def monthly_fact_as_of(spark, tables_dir, cfg=DEFAULT, as_of=AS_OF):
+def monthly_fact_as_of(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: EstimateConfig = DEFAULT,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
     return incremental.monthly_fact_as_of(_tables(spark, tables_dir), as_of, cfg)
 
 
@@ -393,7 +477,12 @@ GROUP BY r.outlet_id, r.product_group, r.year, r.month
 MONTHLY_FACT_AS_OF_SQL = fact_delivered_before_sql("2023-07-01 00:00:00")
 
 
-def monthly_fact_upsert(spark, tables_dir, cfg=DEFAULT, cutoff=CUTOFF):
+def monthly_fact_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: EstimateConfig = DEFAULT,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
     root = TableStore.new_run(spark, "monthly-fact-upsert").root
     return incremental.monthly_fact_upsert(
         spark, _tables(spark, tables_dir), root, cutoff, cfg
@@ -403,7 +492,12 @@ def monthly_fact_upsert(spark, tables_dir, cfg=DEFAULT, cutoff=CUTOFF):
 MONTHLY_FACT_UPSERT_SQL = MONTHLY_FACT_SQL
 
 
-def estimate_revisions(spark, tables_dir, cfg=DEFAULT, cutoff=CUTOFF):
+def estimate_revisions(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: EstimateConfig = DEFAULT,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
     store = TableStore.new_run(spark, "estimate-revisions")
     return incremental.revisions_after(_tables(spark, tables_dir), cutoff, cfg, store)
 
