@@ -98,3 +98,21 @@ def test_series_check_catches_missing_and_repeated_rows(spark, small_dir):
         batch.check_one_row_per_series(series.unionByName(series.limit(1)), fact)
     with pytest.raises(batch.CheckFailed, match="missing"):
         batch.check_one_row_per_series(series.orderBy("outlet_id").offset(1), fact)
+
+
+def test_compaction_keeps_the_fact_and_later_merges_work(spark, small_dir):
+    tables = read_tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="fullyear-compact-")
+    table = incremental.MonthlyFactTable(spark, root)
+    before = table.merge(tables, incremental.files_delivered_before(tables, CUTOFF))
+    before_rows = before.collect()
+    compacted = table.compact()
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, before_rows))
+    assert len(set(table._period_versions().values())) == 1
+    late = incremental.files_delivered_from(tables, CUTOFF)
+    assert same_rows(table.merge(tables, late), ingest.monthly_fact(tables))
+    version = table.current_version()
+    table.merge(tables, late)
+    assert table.current_version() == version
+    reopened = incremental.MonthlyFactTable(spark, root)
+    assert same_rows(reopened.current(), ingest.monthly_fact(tables))
