@@ -40,3 +40,18 @@ def test_raw_lines_cross_one_exchange_after_partial_aggregation(spark, small_dir
     lines = text.splitlines()
     below = lines[lines.index(fact_exchanges[0]) + 1]
     assert "HashAggregate" in below and "partial_sum" in below
+
+
+@pytest.mark.parametrize(
+    "name", ["duplicate_extract_rows", "source_tag_summary", "unmatched_product_codes", "file_monthly_rollup"]
+)
+def test_line_aggregates_fold_hot_keys_before_the_shuffle(spark, small_dir, name):
+    # Every hash exchange of a line-level aggregate sits on a partial aggregate,
+    # so a key holding a large share of the lines is folded map-side.
+    text = plan_text(getattr(q, name)(spark, small_dir))
+    lines = text.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        # A hash aggregate right below an exchange is its map-side half.
+        assert "HashAggregate" in lines[i + 1], lines[i + 1]
