@@ -33,8 +33,9 @@ class EstimateConfig:
     measures: tuple[str, ...] = ("units", "revenue")
     # Largest product dimension (rows) that is broadcast to the join.
     broadcast_rows: int = 2_000_000
-    # Largest number of files whose paths are pushed into the scan as a
-    # literal list; beyond it the file selection is a broadcast join only.
+    # Largest number of files whose paths are collected and pushed into the
+    # scan as a literal list (and whose periods are broadcast); beyond it the
+    # file selection is a plain join that Spark plans by size.
     pushdown_files: int = 2_000
     # Largest number of values per group held in memory by an exact median;
     # above it the median is found by distributed rank selection.
