@@ -116,3 +116,17 @@ def test_compaction_keeps_the_fact_and_later_merges_work(spark, small_dir):
     assert table.current_version() == version
     reopened = incremental.MonthlyFactTable(spark, root)
     assert same_rows(reopened.current(), ingest.monthly_fact(tables))
+
+
+def test_beyond_the_file_list_bound_the_join_path_gives_the_same_results(spark, small_dir):
+    # A bound of one file sends file selection and merges through plain joins.
+    cfg = EstimateConfig(pushdown_files=1)
+    tables = read_tables(spark, small_dir)
+    assert same_rows(ingest.monthly_fact(tables, cfg), ingest.monthly_fact(tables))
+    root = tempfile.mkdtemp(prefix="fullyear-unbounded-")
+    merged = incremental.monthly_fact_upsert(spark, tables, root, CUTOFF, cfg)
+    assert same_rows(merged, ingest.monthly_fact(tables))
+    table = incremental.MonthlyFactTable(spark, root, cfg)
+    version = table.current_version()
+    table.merge(tables, incremental.files_delivered_from(tables, CUTOFF, cfg))
+    assert table.current_version() == version

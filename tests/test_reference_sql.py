@@ -57,3 +57,16 @@ def test_distributed_median_path_matches_reference_sql(spark, odd_dir, name):
         getattr(q, name)(spark, odd_dir, cfg), odd_dir, getattr(q, f"{name.upper()}_SQL")
     )
     assert ok, message
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["skipped_files", "period_deliveries", "ingest_audit", "extract_rows_with_period", "estimate_revisions"],
+)
+def test_join_path_beyond_the_file_list_bound_matches_reference_sql(spark, odd_dir, name):
+    # A bound of one file turns off collecting the file list.
+    cfg = EstimateConfig(pushdown_files=1)
+    ok, message = rows_match(
+        getattr(q, name)(spark, odd_dir, cfg), odd_dir, getattr(q, f"{name.upper()}_SQL")
+    )
+    assert ok, message
