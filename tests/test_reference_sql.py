@@ -70,3 +70,29 @@ def test_join_path_beyond_the_file_list_bound_matches_reference_sql(spark, odd_d
         getattr(q, name)(spark, odd_dir, cfg), odd_dir, getattr(q, f"{name.upper()}_SQL")
     )
     assert ok, message
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["monthly_fact_build", "enriched_extract_rows", "extract_row_quarantine", "unmatched_product_codes", "ingest_audit"],
+)
+def test_shuffled_product_join_matches_reference_sql(spark, odd_dir, no_automatic_broadcast, name):
+    # A broadcast bound of zero rows leaves the product join to a shuffle.
+    cfg = EstimateConfig(broadcast_rows=0)
+    df = getattr(q, name)(spark, odd_dir, cfg)
+    ok, message = rows_match(df, odd_dir, getattr(q, f"{name.upper()}_SQL"))
+    assert ok, message
