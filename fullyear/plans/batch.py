@@ -31,13 +31,21 @@ class CheckFailed(RuntimeError):
 
 
 def build_monthly_fact(
-    tables: ExtractTables, store: TableStore, cfg: EstimateConfig = DEFAULT
+    tables: ExtractTables,
+    store: TableStore,
+    cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Write the monthly fact (replacing any earlier one) and return it as stored.
 
-    An empty file selection writes an empty table that still has the full schema.
+    With ``years`` the fact keeps only those file-name years (compared
+    exactly), so everything learned from it covers those years alone. An
+    empty file selection writes an empty table that still has the full schema.
     """
-    return store.write(monthly_fact(tables, cfg), "monthly_fact")
+    fact = monthly_fact(tables, cfg)
+    if years is not None:
+        fact = fact.where(F.col("year").isin(*years))
+    return store.write(fact, "monthly_fact")
 
 
 def build_profile(
@@ -109,8 +117,9 @@ def run_annual_estimates(
     tables_dir: str,
     output_dir: str | None = None,
     cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """The whole batch run over everything delivered.
+    """The whole batch run over everything delivered (or over ``years`` only).
 
     Reads the listing, the lines and the master from ``tables_dir`` (a
     missing table fails at once), then writes the ingest audit, the monthly
@@ -118,7 +127,7 @@ def run_annual_estimates(
     folder under the session's shared folder). Running again into the same
     folder replaces the tables with identical ones.
     """
-    return run_on_tables(spark, read_tables(spark, tables_dir), output_dir, cfg)
+    return run_on_tables(spark, read_tables(spark, tables_dir), output_dir, cfg, years)
 
 
 def run_on_tables(
@@ -126,6 +135,7 @@ def run_on_tables(
     tables: ExtractTables,
     output_dir: str | None = None,
     cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """The batch run over already-read input tables; see ``run_annual_estimates``."""
     store = (
@@ -134,7 +144,7 @@ def run_on_tables(
         else TableStore.new_run(spark, "annual-estimate-run")
     )
     build_ingest_audit(tables, store, cfg)
-    fact = build_monthly_fact(tables, store, cfg)
+    fact = build_monthly_fact(tables, store, cfg, years)
     profile = build_profile(fact, store, cfg)
     return build_estimates(fact, profile, store, cfg)
 
@@ -145,6 +155,7 @@ def run_on_delivery_folder(
     master_path: str,
     output_dir: str | None = None,
     cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """The batch run straight on a delivery folder and a delimited product master.
 
@@ -159,4 +170,4 @@ def run_on_delivery_folder(
         )
     rows = read_extract_lines(spark, delivery_dir, sorted(r.file_path for r in paths))
     master = read_product_master_file(spark, master_path)
-    return run_on_tables(spark, ExtractTables(listing, rows, master), output_dir, cfg)
+    return run_on_tables(spark, ExtractTables(listing, rows, master), output_dir, cfg, years)

@@ -130,3 +130,14 @@ def test_beyond_the_file_list_bound_the_join_path_gives_the_same_results(spark,
     version = table.current_version()
     table.merge(tables, incremental.files_delivered_from(tables, CUTOFF, cfg))
     assert table.current_version() == version
+
+
+def test_batch_run_for_one_year_matches_the_single_year_sql(spark, small_dir):
+    from compare import rows_match
+    from fullyear.plans.queries import ANNUAL_ESTIMATES_FOR_YEAR_SQL
+
+    out = tempfile.mkdtemp(prefix="fullyear-year-run-")
+    got = batch.run_annual_estimates(spark, small_dir, out, years=("23",))
+    ok, message = rows_match(got, small_dir, ANNUAL_ESTIMATES_FOR_YEAR_SQL)
+    assert ok, message
+    assert spark.read.parquet(os.path.join(out, "monthly_fact")).where("year <> '23'").count() == 0
