@@ -67,3 +67,28 @@ def test_median_of_even_count_is_mean_of_middle_pair(spark):
 def test_percentile_approx_is_not_the_median(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,)], "v double")
     assert df.agg(F.percentile_approx("v", 0.5)).first()[0] == 2.0
+
+
+def test_distributed_median_on_random_inputs(spark):
+    hypothesis = pytest.importorskip("hypothesis")
+    st = hypothesis.strategies
+    cases = []
+
+    # Values drawn from a few levels so that ties are common.
+    @hypothesis.given(
+        st.lists(
+            st.tuples(st.sampled_from("abc"), st.integers(-3, 3).map(float)),
+            min_size=1,
+            max_size=60,
+        ),
+        st.integers(2, 9),
+    )
+    @hypothesis.settings(max_examples=15, deadline=None)
+    def collect(rows, buckets):
+        cases.append((rows, buckets))
+
+    collect()
+    for rows, buckets in cases:
+        df = spark.createDataFrame(rows, "k string, v double")
+        got = {r["k"]: r["v"] for r in med._distributed_median(df, ["k"], "v", buckets).collect()}
+        assert got == pytest.approx(brute_force(rows))
