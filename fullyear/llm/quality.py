@@ -95,6 +95,7 @@ MEASURES = {
     "n_symbols": symbols,
     "n_dup_lines": duplicate_lines,
     "n_repeat_words": lambda text: repeated_words(words(text)),
+    "n_lines": lambda text: F.size(F.split(text, "\n")).cast("long"),
 }
 
 
@@ -111,7 +112,7 @@ RULES = (
     Rule("repetitive", lambda m: 100 * m("n_repeat_words") > 50 * m("n_words")),
     Rule("symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
     Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 15 * m("n_words"))),
-    Rule("duplicate_lines", lambda m: 10 * m("n_dup_lines") > 3 * F.size(F.split(F.col("text"), "\n"))),
+    Rule("duplicate_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
 )
 
 
@@ -149,7 +150,7 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "doc_id",
         "text",
         F.size("words").cast("long").alias("n_words"),
-        *(MEASURES[name](F.col("text")).alias(name) for name in ("word_chars", "n_symbols", "n_dup_lines")),
+        *(MEASURES[name](F.col("text")).alias(name) for name in MEASURES if "words" not in name),
         repeated_words(F.col("words")).alias("n_repeat_words"),
     )
     base = RULES[0].rejects(F.col) | RULES[1].rejects(F.col)

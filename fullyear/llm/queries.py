@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fullyear.llm import fingerprints, packing, personal_data, quality, token_counts, token_files
+from fullyear.llm import fingerprints, near_duplicates, packing, personal_data, quality, token_counts, token_files
 from fullyear.sources.store import TableStore
 
 
@@ -41,6 +41,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(spark, read_documents(spark, tables_dir))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose three-word shingles are at least 85 % the same."""
+    return near_duplicates.near_duplicates(
+        spark, read_documents(spark, tables_dir), words=3, percent=85, fold_case=True
+    )
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint all documents, and compare each with an edited version and its neighbour."""
     return fingerprints.edited_fingerprints(spark, read_documents(spark, tables_dir))
