@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ from fullyear.sources.store import TableStore
 RECALL = 0.9999
 N_HASHES = 64
 SMALL_NODE = 40
-MAX_DEPTH = 6
 SETS_AT_ONCE = 2048
 
 _rng = np.random.default_rng(8051)
@@ -113,16 +113,27 @@ def _branch(rows: DataFrame, seeds: list[int] | None = None) -> DataFrame:
     return rows.select("node", "doc_id", "least").mapInArrow(descend, "node long, doc_id long")
 
 
-def _confirm(
-    store: TableStore, docs: DataFrame, pairs: DataFrame, name: str, words: int, fold_case: bool, percent: int
-) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def _sets(store: TableStore, docs: DataFrame, ids: DataFrame, name: str, words: int, fold_case: bool) -> DataFrame:
+    """The full shingle sets of the documents in ``ids``, and the same in 32 bits each."""
 
     def to_sets(batches):
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            sets = [own.tobytes() for own in shingle_sets(texts, words, fold_case)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "own"])
+            sets = list(shingle_sets(texts, words, fold_case))
+            short = [own.astype(np.uint32).view(np.int32) for own in sets]
+            yield pa.record_batch(
+                [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(short, pa.list_(pa.int32()))],
+                names=["doc_id", "own", "short"],
+            )
+
+    # The ids grow with the corpus, so they are never broadcast.
+    ids = ids.distinct().hint("merge")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    return store.write(texts.mapInArrow(to_sets, "doc_id long, own binary, short array<int>"), name)
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
 
     def similar(batches):
         for batch in batches:
@@ -133,12 +144,9 @@ def _confirm(
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    sets = store.write(texts.mapInArrow(to_sets, "doc_id long, own binary"), f"{name}-sets")
+    sets = sets.select("doc_id", "own")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    links = both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
-    return store.write(links, f"{name}-confirmed")
+    return both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
 
 def _first_pairs(nodes: DataFrame, heads: DataFrame) -> DataFrame:
@@ -164,19 +172,31 @@ def _differing(a: str, b: str) -> Column:
     return total
 
 
-def _cross_pairs(leaves: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a node and may be similar, by size and hashes."""
-    rows = leaves.join(signed.drop("least", "digest"), "doc_id")
+def _may_link(percent: int) -> Column:
+    """Whether rows ``x`` and ``y`` of a node lie in different components and may be
+    similar enough, by their sizes and minwise hashes."""
     p = (1 - percent / 100) * 15 / 16
     most = math.ceil(N_HASHES * p + 5 * math.sqrt(N_HASHES * p * (1 - p)))
-    near = (
+    return (
         (F.col("x.node") == F.col("y.node"))
-        & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.label") != F.col("y.label"))
         & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
         & (_differing("x", "y") <= most)
     )
-    pairs = rows.alias("x").join(rows.alias("y"), near)
+
+
+def _cross_pairs(contested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a node and are similar by their 32-bit sets.
+
+    The comparison is part of the join, so that only links leave it. The one
+    shingle allowed for makes up for shingles that are equal in 32 bits.
+    """
+    rows = contested.join(sets.select("doc_id", "short"), "doc_id")
+    common = F.size(F.array_intersect("x.short", "y.short")) + 1
+    similar = 100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common)
+    pairs = rows.alias("x").join(
+        rows.alias("y"), _may_link(percent) & (F.col("x.doc_id") < F.col("y.doc_id")) & similar
+    )
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
@@ -204,30 +224,38 @@ def near_duplicates(
     ends = nodes.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     heads = store.write(ends.where("low < high"), "heads")
     first = store.write(_first_pairs(nodes, heads), "first-pairs")
-    links = _confirm(store, docs, first, "first", words, fold_case, percent)
+    ids = first.select("a").union(first.select("b")).toDF("doc_id")
+    sets = _sets(store, docs, ids, "first-sets", words, fold_case)
+    links = store.write(_confirm(first, sets, percent), "first-confirmed")
     labels = components(store, links, "first")
 
-    leaves = []
-    for depth in range(1, MAX_DEPTH + 1):
-        known = nodes.join(labels, "doc_id", "left").select("node", "doc_id", F.coalesce("label", "doc_id").alias("label"))
-        known = store.write(known, f"known-{depth}")
+    leaves, depth, before = [], 1, math.inf
+    while True:
+        known = nodes.join(labels, "doc_id", "left")
+        known = store.write(
+            known.select("node", "doc_id", F.coalesce("label", "doc_id").alias("label")), f"known-{depth}"
+        )
         sizes = known.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        open_nodes = store.write(sizes.where("low < high").select("node", "n"), f"open-{depth}")
-        last = depth == MAX_DEPTH
-        small = open_nodes if last else open_nodes.where(F.col("n") <= SMALL_NODE)
-        leaves.append(known.join(small.select("node"), "node", "left_semi"))
-        large = open_nodes.where(F.col("n") > SMALL_NODE).select("node")
-        if last or large.isEmpty():
+        opened = store.write(sizes.where("low < high").select("node", "n"), f"open-{depth}")
+        large = opened.where(F.col("n") > SMALL_NODE)
+        n_large = large.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        # Groups just below the threshold branch without parting; they are compared as they are.
+        last = not n_large or n_large >= before
+        ready = opened if last else opened.where(F.col("n") <= SMALL_NODE)
+        leaves.append(known.join(ready.select("node"), "node", "left_semi"))
+        if last:
             break
-        deeper = known.join(large, "node", "left_semi").join(signed.select("doc_id", "least"), "doc_id")
-        nodes = store.write(_branch(deeper), f"nodes-{depth + 1}")
-    compared = leaves[0]
-    for more in leaves[1:]:
-        compared = compared.union(more)
-    compared = store.write(compared, "leaves")
-    rest = store.write(_cross_pairs(compared, signed, percent), "rest-pairs")
-    if not rest.isEmpty():
-        links = links.union(_confirm(store, docs, rest, "rest", words, fold_case, percent))
+        deeper = known.join(large.select("node"), "node", "left_semi").join(signed.select("doc_id", "least"), "doc_id")
+        depth, before = depth + 1, n_large
+        nodes = store.write(_branch(deeper), f"nodes-{depth}")
+    rows = reduce(DataFrame.union, leaves).join(signed.drop("least", "digest"), "doc_id")
+    rows = store.write(rows, "leaves")
+    contested = rows.alias("x").join(rows.alias("y"), _may_link(percent), "left_semi")
+    contested = store.write(contested, "contested")
+    if not contested.isEmpty():
+        sets = _sets(store, docs, contested.select("doc_id"), "contested-sets", words, fold_case)
+        rest = store.write(_cross_pairs(contested, sets, percent), "rest-pairs")
+        links = store.write(links.union(_confirm(rest, sets, percent)), "all-confirmed")
         labels = components(store, links, "all")
 
     groups = copies.where("n > 1").select("digest", F.col("doc_id").alias("copy_of"))
