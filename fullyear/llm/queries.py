@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fullyear.llm import fingerprints, near_duplicates, packing, personal_data, quality, token_counts, token_files
+from fullyear.llm import (
+    fingerprints,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    segmentation,
+    token_counts,
+    token_files,
+)
 from fullyear.sources.store import TableStore
 
 
@@ -20,6 +30,17 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best segmentations of all documents into SentencePiece pieces."""
+    docs = read_documents(spark, tables_dir)
+    return segmentation.best_segmentations(spark, docs, tokenizer_path("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return main_text.main_texts(spark, spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
 def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and describe each as read back from them."""
     folder = TableStore.new_run(spark, "token-files").root
