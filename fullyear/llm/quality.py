@@ -15,6 +15,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,19 +54,12 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(text_words: Column) -> Column:
     """Words covered by windows of three words that occur at least twice in the text.
 
-    Sorting the windows brings equal ones together; each repeated window then
-    covers three words, or fewer where the next one begins.
+    Each window becomes a number: its hash above, its place in the lowest bits.
+    Sorted, equal windows are neighbours, and only where the hashes agree are
+    the words compared. Each repeated window then covers three words, or fewer
+    where the next one begins.
     """
-
-    def repeated(windows: Column) -> Column:
-        def again(x: Column, i: Column) -> Column:
-            before = F.get(windows, i - 1)["window"]
-            after = F.get(windows, i + 1)["window"]
-            return F.coalesce(x["window"] == before, F.lit(False)) | F.coalesce(
-                x["window"] == after, F.lit(False)
-            )
-
-        return F.sort_array(F.transform(F.filter(windows, again), lambda x: x["place"]))
+    shift, back = (partial(F.call_function, name) for name in ("shiftleft", "shiftright"))
 
     def covered(places: Column) -> Column:
         return F.aggregate(
@@ -77,15 +71,36 @@ def repeated_words(text_words: Column) -> Column:
         )
 
     def count(own: Column) -> Column:
+        bits = F.ceil(F.log2(F.size(own) + 1)).cast("int")
         zipped = F.arrays_zip(own, F.slice(own, 2, F.size(own)), F.slice(own, 3, F.size(own)))
-        windows = F.transform(
-            F.slice(zipped, 1, F.size(own) - 2),
-            lambda w, i: F.struct(w.alias("window"), i.alias("place")),
-        )
-        return F.when(F.size(own) < 4, F.lit(0).cast("long")).otherwise(
-            let(let(F.sort_array(windows), repeated), covered)
-        )
+        hashes = F.transform(F.slice(zipped, 1, F.size(own) - 2), lambda w: F.xxhash64(w))
+
+        def keyed(each: Column) -> Column:
+            return F.transform(each, lambda h, i: shift(h, bits).bitwiseOR(i.cast("long")))
+
+        def place(key: Column) -> Column:
+            return (key - shift(back(key, bits), bits)).cast("int")
+
+        def same(key: Column, other: Column) -> Column:
+            words_agree = [F.get(own, place(key) + k) == F.get(own, place(other) + k) for k in range(3)]
+            agree = reduce(Column.__and__, words_agree, back(key, bits) == back(other, bits))
+            return F.coalesce(agree, F.lit(False))
+
+        def repeated(ordered: Column) -> Column:
+            again = F.filter(
+                ordered,
+                lambda key, i: same(key, F.get(ordered, i - 1)) | same(key, F.get(ordered, i + 1)),
+            )
+            return F.sort_array(F.transform(again, place))
+
+        def unless_distinct(each: Column) -> Column:
+            return F.when(F.size(F.array_distinct(each)) == F.size(each), none).otherwise(
+                let(let(F.sort_array(keyed(each)), repeated), covered)
+            )
+
+        return F.when(F.size(own) < 4, none).otherwise(let(hashes, unless_distinct))
 
+    none = F.lit(0).cast("long")
     return let(text_words, count)
 
 
