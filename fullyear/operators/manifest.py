@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.functions import period_month, period_selected, period_year
-from fullyear.operators.sizing import at_most
+from fullyear.operators.sizing import at_most, broadcast_if_small
 
 
 def listed(cfg: EstimateConfig = DEFAULT) -> Column:
@@ -50,6 +50,11 @@ def selected_files(files: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame
     )
 
 
+def files_of_years(files: DataFrame, years: tuple[str, ...]) -> DataFrame:
+    """The listed files whose name starts with one of these years."""
+    return files.where(period_year(F.col("file_name")).isin(*years))
+
+
 def lines_of(
     rows: DataFrame,
     files: DataFrame,
@@ -61,7 +66,8 @@ def lines_of(
     ``files`` carries file_path, year and month. When it holds a bounded
     number of files their paths also go into the scan as a literal filter,
     so storage can skip row groups of other files; the broadcast join then
-    stamps the period. A longer file list is joined without the literal.
+    stamps the period. A longer file list is broadcast without the literal,
+    up to ``broadcast_rows`` files.
     ``listed_files``, when the caller has already collected the rows of
     ``files``, saves collecting them again.
     """
@@ -73,6 +79,8 @@ def lines_of(
         periods = F.broadcast(
             rows.sparkSession.createDataFrame(listed_files, periods.schema)
         )
+    else:
+        periods = broadcast_if_small(periods, cfg.broadcast_rows)
     return rows.join(periods, "file_path")
 
 

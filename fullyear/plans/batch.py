@@ -8,14 +8,15 @@ profile, not by re-running the ingest.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.operators.estimate import annual_estimates
 from fullyear.operators.ingest import extract_row_quarantine, ingest_audit, monthly_fact
-from fullyear.operators.manifest import selected_files
-from fullyear.operators.sizing import at_most
+from fullyear.operators.manifest import files_of_years, selected_files
 from fullyear.operators.seasonality import SERIES, profile_sum_errors, seasonal_profile
 from fullyear.sources.files import (
     list_delivered_files,
@@ -42,10 +43,9 @@ def build_monthly_fact(
     exactly), so everything learned from it covers those years alone. An
     empty file selection writes an empty table that still has the full schema.
     """
-    fact = monthly_fact(tables, cfg)
     if years is not None:
-        fact = fact.where(F.col("year").isin(*years))
-    return store.write(fact, "monthly_fact")
+        tables = replace(tables, files=files_of_years(tables.files, years))
+    return store.write(monthly_fact(tables, cfg), "monthly_fact")
 
 
 def build_profile(
@@ -163,11 +163,7 @@ def run_on_delivery_folder(
     files selected by name are read.
     """
     listing = list_delivered_files(spark, delivery_dir)
-    paths = at_most(selected_files(listing, cfg).select("file_path"), cfg.pushdown_files)
-    if paths is None:
-        raise ValueError(
-            f"more than {cfg.pushdown_files} extract files selected; raise pushdown_files"
-        )
+    paths = selected_files(listing, cfg).select("file_path").collect()
     rows = read_extract_lines(spark, delivery_dir, sorted(r.file_path for r in paths))
     master = read_product_master_file(spark, master_path)
     return run_on_tables(spark, ExtractTables(listing, rows, master), output_dir, cfg, years)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
-from fullyear.operators import coverage, estimate, ingest, manifest, products, seasonality
+from fullyear.operators import coverage, estimate, ingest, manifest, products, reports, seasonality
 from fullyear.plans import batch, incremental
 from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
@@ -415,7 +415,8 @@ def annual_estimates_for_year(
     cfg: EstimateConfig = DEFAULT,
     years: tuple[str, ...] = YEARS,
 ) -> DataFrame:
-    fact = _fact(spark, tables_dir, cfg).where(F.col("year").isin(*years))
+    store = TableStore.new_run(spark, "year-fact")
+    fact = batch.build_monthly_fact(_tables(spark, tables_dir), store, cfg, years)
     return incremental.estimates_from_fact(fact, cfg)
 
 
@@ -429,6 +430,25 @@ ANNUAL_ESTIMATES_FOR_YEAR_SQL = with_views(
 )
 
 
+def late_line_impact(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    return reports.late_line_impact(_tables(spark, tables_dir), cfg)
+
+
+def outlet_group_share(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    store = TableStore.new_run(spark, "outlet-share")
+    return reports.outlet_group_share(store.write(annual_estimates(spark, tables_dir, cfg), "estimates"), cfg)
+
+
+def profile_stability(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    return reports.profile_stability(_fact(spark, tables_dir, cfg), cfg)
+
+
 def estimate_status(
     spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:

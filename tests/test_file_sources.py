@@ -109,19 +109,42 @@ def test_missing_tokens_become_null_and_extra_columns_are_ignored(spark):
     assert rows[0].receipt_id is None and rows[0].note is None
 
 
-def test_a_file_with_another_column_order_fails(spark):
+def write_extracts(bodies: dict[str, str]) -> str:
+    """A made-up delivery folder with these files in its inbox."""
     root = tempfile.mkdtemp(prefix="fullyear-layout-")
     os.makedirs(os.path.join(root, "inbox"))
-    # Two made-up extracts whose headers list the same columns in another order.
-    for name, body in (
-        ("2301_0000.gz", "fonte;pdf_phy_id;tx_aic_code;unita;euro\ntx;5;012;1;1.50\n"),
-        ("2302_0000.gz", "pdf_phy_id;fonte;tx_aic_code;unita;euro\n5;tx;012;1;1.50\n"),
-    ):
+    for name, body in bodies.items():
         with open(os.path.join(root, "inbox", name), "wb") as out:
             out.write(gzip.compress(body.encode()))
-    df = read_extract_lines(spark, root, ["inbox/2301_0000.gz", "inbox/2302_0000.gz"])
-    with pytest.raises(Exception):
-        df.collect()
+    return root
+
+
+def test_every_file_is_bound_by_its_own_header(spark):
+    root = write_extracts(
+        {
+            "2301 a.gz": "fonte;pdf_phy_id;tx_aic_code;unita;euro\ntx;5;012;1.0;1.50\n",
+            "2302+b%20.gz": "pdf_phy_id;fonte;tx_aic_code;euro;unita\n6;tx;013;2.50;3\n",
+        }
+    )
+    paths = [r["file_path"] for r in list_delivered_files(spark, root).collect()]
+    rows = read_extract_lines(spark, root, paths).orderBy("outlet_id").collect()
+    assert [(r["file_path"], r["outlet_id"], r["units"], str(r["revenue"])) for r in rows] == [
+        ("inbox/2301 a.gz", 5, 1, "1.50"),
+        ("inbox/2302+b%20.gz", 6, 3, "2.50"),
+    ]
+
+
+def test_fractions_of_pieces_and_missing_columns_fail(spark):
+    root = write_extracts(
+        {
+            "2301.gz": "fonte;pdf_phy_id;tx_aic_code;unita;euro\ntx;5;012;3.5;1.50\n",
+            "2302.gz": "fonte;tx_aic_code;unita;euro\ntx;012;3;1.50\n",
+        }
+    )
+    with pytest.raises(Exception, match="units is not a whole number: 3.5"):
+        read_extract_lines(spark, root, ["inbox/2301.gz"]).collect()
+    with pytest.raises(ValueError, match="pdf_phy_id"):
+        read_extract_lines(spark, root, ["inbox/2302.gz"])
 
 
 def test_batch_run_on_the_folder_equals_the_run_on_tables(spark, delivery, small_dir):
