@@ -149,8 +149,11 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     labelled = labelled.where(F.char_length("html") <= TRAINING_CHARS)
-    sample = labelled.select("html", F.xxhash64("page_id").alias("place")).orderBy("place", "html")
-    costs = spark.sparkContext.broadcast(learn_costs([r["html"] for r in sample.limit(TRAINING_PAGES).collect()]))
+    # Chosen by id first, so that tasks send the driver ids instead of pages.
+    chosen = labelled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    sample = labelled.where(F.col("page_id").isin([r["page_id"] for r in chosen.collect()]))
+    sample = sample.select("html").orderBy("html").limit(TRAINING_PAGES)
+    costs = spark.sparkContext.broadcast(learn_costs([r["html"] for r in sample.collect()]))
 
     def find(batches):
         for batch in batches:
