@@ -16,6 +16,11 @@ therefore compared first with the lowest and highest document it often meets,
 which connects large groups by few comparisons. Nodes whose documents are all
 connected by then need no more work, and in the others only pairs of different
 components are compared: every such pair, whatever the size of the node.
+
+Some groups never part, such as thousands of documents just below the
+threshold. The documents of a node therefore meet by their rarest shingles:
+a pair similar enough must share one among the first few of both, so that no
+link is lost, while documents that differ too much never meet.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fullyear.llm.links import components
@@ -114,22 +119,18 @@ def _branch(rows: DataFrame, seeds: list[int] | None = None) -> DataFrame:
 
 
 def _sets(store: TableStore, docs: DataFrame, ids: DataFrame, name: str, words: int, fold_case: bool) -> DataFrame:
-    """The full shingle sets of the documents in ``ids``, and the same in 32 bits each."""
+    """The full shingle sets of the documents in ``ids``."""
 
     def to_sets(batches):
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            sets = list(shingle_sets(texts, words, fold_case))
-            short = [own.astype(np.uint32).view(np.int32) for own in sets]
-            yield pa.record_batch(
-                [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(short, pa.list_(pa.int32()))],
-                names=["doc_id", "own", "short"],
-            )
+            sets = [own.view(np.int64) for own in shingle_sets(texts, words, fold_case)]
+            yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "own"])
 
     # The ids grow with the corpus, so they are never broadcast.
     ids = ids.distinct().hint("merge")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    return store.write(texts.mapInArrow(to_sets, "doc_id long, own binary, short array<int>"), name)
+    return store.write(texts.mapInArrow(to_sets, "doc_id long, own array<long>").dropDuplicates(["doc_id"]), name)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,12 +140,11 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = sets.select("doc_id", "own")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
@@ -185,17 +185,36 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _cross_pairs(contested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a node and are similar by their 32-bit sets.
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each document's rarest shingles that others have too, with their ``place`` from the rarest on.
+
+    Two sets that are similar enough have a common shingle among these.
+    """
+    each = sets.select("doc_id", F.size("own").cast("long").alias("size"), F.explode("own").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest_first = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    placed = each.join(counts, "shingle").withColumn("place", F.row_number().over(rarest_first) - 1)
+    return placed.where((F.col("n") > 1) & (100 * F.col("place") <= (100 - percent) * F.col("size"))).select(
+        "doc_id", "shingle", "place"
+    )
+
+
+def _cross_pairs(contested: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that meet in a node by a rare shingle and may be similar enough.
 
-    The comparison is part of the join, so that only links leave it. The one
-    shingle allowed for makes up for shingles that are equal in 32 bits.
+    ``x`` is the smaller set. What follows the shared shingle in both sets must
+    suffice for the overlap that the threshold asks for.
     """
-    rows = contested.join(sets.select("doc_id", "short"), "doc_id")
-    common = F.size(F.array_intersect("x.short", "y.short")) + 1
-    similar = 100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common)
-    pairs = rows.alias("x").join(
-        rows.alias("y"), _may_link(percent) & (F.col("x.doc_id") < F.col("y.doc_id")) & similar
+    rows = contested.join(rare, "doc_id")
+    x_size, y_size = F.col("x.n_shingles"), F.col("y.n_shingles")
+    left = F.least(x_size - F.col("x.place"), y_size - F.col("y.place"))
+    smaller = rows.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("n_shingles"))
+    pairs = smaller.alias("x").join(
+        rows.alias("y"),
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & _may_link(percent)
+        & ((x_size < y_size) | ((x_size == y_size) & (F.col("x.doc_id") < F.col("y.doc_id"))))
+        & ((100 + percent) * left >= percent * (x_size + y_size)),
     )
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
@@ -239,10 +258,10 @@ def near_duplicates(
         opened = store.write(sizes.where("low < high").select("node", "n"), f"open-{depth}")
         large = opened.where(F.col("n") > SMALL_NODE)
         n_large = large.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        # Groups just below the threshold branch without parting; they are compared as they are.
+        # Groups just below the threshold branch without parting.
         last = not n_large or n_large >= before
         ready = opened if last else opened.where(F.col("n") <= SMALL_NODE)
-        leaves.append(known.join(ready.select("node"), "node", "left_semi"))
+        leaves.append(known.join(ready, "node"))
         if last:
             break
         deeper = known.join(large.select("node"), "node", "left_semi").join(signed.select("doc_id", "least"), "doc_id")
@@ -250,11 +269,13 @@ def near_duplicates(
         nodes = store.write(_branch(deeper), f"nodes-{depth}")
     rows = reduce(DataFrame.union, leaves).join(signed.drop("least", "digest"), "doc_id")
     rows = store.write(rows, "leaves")
-    contested = rows.alias("x").join(rows.alias("y"), _may_link(percent), "left_semi")
-    contested = store.write(contested, "contested")
+    small = rows.where(F.col("n") <= SMALL_NODE)
+    contested = small.alias("x").join(small.alias("y"), _may_link(percent), "left_semi")
+    contested = store.write(contested.union(rows.where(F.col("n") > SMALL_NODE)), "contested")
     if not contested.isEmpty():
         sets = _sets(store, docs, contested.select("doc_id"), "contested-sets", words, fold_case)
-        rest = store.write(_cross_pairs(contested, sets, percent), "rest-pairs")
+        rare = store.write(_rare_shingles(sets, percent), "rare-shingles")
+        rest = store.write(_cross_pairs(contested, rare, percent), "rest-pairs")
         links = store.write(links.union(_confirm(rest, sets, percent)), "all-confirmed")
         labels = components(store, links, "all")
 

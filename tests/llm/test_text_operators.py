@@ -176,6 +176,31 @@ def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, texts):
     assert near_duplicates.near_duplicates(spark, no_docs).count() == 0
 
 
+def test_a_large_group_around_the_threshold_is_linked_exactly(spark):
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(150)]
+    versions = []
+    for i in range(150):
+        own = list(template)
+        for place in rng.sample(range(150), rng.choice([3, 4, 5, 6, 9])):
+            own[place] = f"v{i}-{place}"
+        versions.append(own)
+    sets = [{tuple(own[i : i + 3]) for i in range(148)} for own in versions]
+    first = list(range(150))
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(range(150), 2)
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    ]
+    for _ in versions:
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    assert 1 < len(set(first)) < 150
+    rows = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(versions)], "doc_id long, text string")
+    got = by_id(near_duplicates.near_duplicates(spark, rows, words=3, percent=85))
+    assert [r["component_id"] for r in got] == first
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, no_docs, texts):
     one, other = fingerprints.sketches([texts[7], texts[9]])
     assert fingerprints.resemblance(one, one) == 1.0
