@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fullyear.llm import (
     fingerprints,
     main_text,
+    mixing,
     near_duplicates,
     packing,
     personal_data,
@@ -17,6 +18,7 @@ from fullyear.llm import (
     segmentation,
     token_counts,
     token_files,
+    whitening,
 )
 from fullyear.sources.store import TableStore
 
@@ -101,3 +103,13 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(of(*base)).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix the sources of all documents to their weights: what the mix takes of each document."""
+    return mixing.mix_sources(spark, read_documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 leading components, at unit variance."""
+    return whitening.whiten(spark, spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
