@@ -20,6 +20,8 @@ class EstimateConfig:
     source_pattern: str = "tx"
     # Folder the extracts are delivered to; sub-folders are not searched.
     inbox_folder: str = "inbox"
+    # Sub-folder that keeps the earlier version of a corrected file.
+    archive_folder: str = "inbox/old"
     # Case-sensitive file-name ending of an extract.
     extension: str = ".gz"
     # Inclusive range of period numbers a file name may carry.

@@ -83,15 +83,25 @@ def monthly_fact(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFr
     return fact_from_lines(lines, tables.master, cfg)
 
 
-def file_monthly_rollup(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
-    """The monthly fact before files of one period are merged: one row per file, outlet and group."""
-    lines = lines_of(tables.rows, selected_files(tables.files, cfg), cfg)
-    joined = join_on_code(kept(lines, cfg), product_matches(tables.master, cfg), "inner")
+def rollup_files(
+    tables: ExtractTables, files: DataFrame, cfg: EstimateConfig = DEFAULT, matches: DataFrame | None = None
+) -> DataFrame:
+    """Monthly figures of the given files (file_path, year, month), file by file.
+
+    ``matches`` is the ``product_matches`` table of the master when the caller already has it.
+    """
+    matches = product_matches(tables.master, cfg) if matches is None else matches
+    joined = join_on_code(kept(lines_of(tables.rows, files, cfg), cfg), matches, "inner")
     return weighted_rollup(
         joined, ("file_path", "outlet_id", "product_group", "year", "month")
     )
 
 
+def file_monthly_rollup(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """The monthly fact before files of one period are merged: one row per file, outlet and group."""
+    return rollup_files(tables, selected_files(tables.files, cfg), cfg)
+
+
 def ingest_audit(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Per selected file: lines read, kept by the source filter, removed, and joined.
 

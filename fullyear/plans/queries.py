@@ -16,12 +16,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.operators import coverage, estimate, ingest, manifest, products, reports, seasonality
 from fullyear.plans import batch, incremental
 from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
+from fullyear.streaming import ingest as ingest_stream
 
 # Moments used by the point-in-time reports: the fact as it stood in mid-2023,
 # and the turn of the year after which late deliveries are merged in.
@@ -512,6 +514,72 @@ def monthly_fact_upsert(
 MONTHLY_FACT_UPSERT_SQL = MONTHLY_FACT_SQL
 
 
+def extract_correction(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    root = TableStore.new_run(spark, "extract-correction").root
+    return incremental.extract_correction(spark, _tables(spark, tables_dir), root, cfg)
+
+
+EXTRACT_CORRECTION_SQL = with_views(
+    """
+SELECT outlet_id, product_group, year, month,
+       b.n_rows AS n_rows_before, a.n_rows AS n_rows_after, b.units AS units_before,
+       a.units AS units_after, b.revenue AS revenue_before, a.revenue AS revenue_after
+FROM before b FULL JOIN after a USING (outlet_id, product_group, year, month)
+WHERE (b.n_rows, b.units, b.revenue) IS DISTINCT FROM (a.n_rows, a.units, a.revenue)
+""",
+    after=MONTHLY_FACT_SQL,
+    before=f"""
+WITH earlier AS (SELECT 'inbox/' || file_name AS file_path, file_path AS earlier_path
+                 FROM extract_files WHERE folder = 'inbox/old'),
+was AS (SELECT * FROM extract_rows WHERE file_path NOT IN (SELECT file_path FROM earlier)
+        UNION ALL
+        SELECT r.* REPLACE (e.file_path AS file_path)
+        FROM extract_rows r JOIN earlier e ON r.file_path = e.earlier_path)
+SELECT * FROM ({MONTHLY_FACT_SQL.replace("extract_rows", "was")})
+""",
+)
+
+
+def extract_stream_ingest(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT, files_per_batch: int = 4
+) -> DataFrame:
+    """The monthly fact after the delivery history went through the stream, with a stop in between."""
+    tables, root = _tables(spark, tables_dir), TableStore.new_run(spark, "fact-stream").root
+    fact = incremental.StoredFact(spark, f"{root}/fact", cfg)
+
+    def run() -> StreamingQuery:
+        arrivals = ingest_stream.read_arrivals(spark, f"{root}/arrivals", files_per_batch)
+        return ingest_stream.start_fact_stream(arrivals, tables, fact, f"{root}/checkpoint", cfg)
+
+    ingest_stream.replay_deliveries(tables.files, f"{root}/arrivals", run)
+    return fact.current()
+
+
+EXTRACT_STREAM_INGEST_SQL = MONTHLY_FACT_SQL
+
+
+def annual_estimates_stream(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    """The annual estimates after the delivery history went through the stream, renewed after each file."""
+    tables, root = _tables(spark, tables_dir), TableStore.new_run(spark, "estimate-stream").root
+    fact = incremental.StoredFact(spark, f"{root}/fact", cfg)
+    estimates = TableStore(spark, f"{root}/estimates")
+    refresh = ingest_stream.estimate_refresher(estimates, cfg)
+
+    def run() -> StreamingQuery:
+        arrivals = ingest_stream.read_arrivals(spark, f"{root}/arrivals")
+        return ingest_stream.start_fact_stream(arrivals, tables, fact, f"{root}/checkpoint", cfg, refresh)
+
+    ingest_stream.replay_deliveries(tables.files, f"{root}/arrivals", run)
+    return spark.read.parquet(estimates.path("annual_estimates")).select(*estimate.ESTIMATE_COLUMNS)
+
+
+ANNUAL_ESTIMATES_STREAM_SQL = ANNUAL_ESTIMATES_SQL
+
+
 def estimate_revisions(
     spark: SparkSession,
     tables_dir: str,

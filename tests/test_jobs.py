@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from fullyear.config import EstimateConfig
 from fullyear.operators import ingest
 from fullyear.plans import batch, incremental
 from fullyear.sources.store import TableStore
-from fullyear.sources.tables import read_tables
+from fullyear.sources.tables import EXTRACT_FILE_COLUMNS, EXTRACT_ROW_COLUMNS, ExtractTables, read_tables
 
 CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -53,29 +54,59 @@ def test_upsert_equals_the_fact_and_a_repeated_merge_is_a_no_op(spark, small_dir
     root = tempfile.mkdtemp(prefix="fullyear-upsert-")
     merged = incremental.monthly_fact_upsert(spark, tables, root, CUTOFF)
     assert same_rows(merged, ingest.monthly_fact(tables))
-    table = incremental.MonthlyFactTable(spark, root)
-    version = table.current_version()
-    table.merge(tables, incremental.files_delivered_from(tables, CUTOFF))
-    assert table.current_version() == version
-    log = table.applied()
-    assert log.count() == log.select("file_path").distinct().count()
+    fact = incremental.StoredFact(spark, root)
+    fact.take(tables, incremental.files_delivered_from(tables, CUTOFF))
+    assert same_rows(fact.current(), ingest.monthly_fact(tables))
+    assert fact.taken().count() == incremental.selected_files(tables.files).count()
 
 
-def test_untouched_keys_keep_their_values(spark, small_dir):
+def test_a_merge_stopped_halfway_can_be_run_again(spark, small_dir):
     tables = read_tables(spark, small_dir)
-    root = tempfile.mkdtemp(prefix="fullyear-upsert-")
-    table = incremental.MonthlyFactTable(spark, root)
-    before = table.merge(tables, incremental.files_delivered_before(tables, CUTOFF)).cache()
-    before.count()
+    fact = incremental.StoredFact(spark, tempfile.mkdtemp(prefix="fullyear-halfway-"))
+    fact.take(tables, incremental.files_delivered_before(tables, CUTOFF))
     late = incremental.files_delivered_from(tables, CUTOFF)
-    touched = incremental.fact_for_files(tables, late).select(
-        "outlet_id", "product_group", "year", "month"
+    # The first attempt stored some of its files only.
+    fact.take(tables, late.orderBy("file_path").limit(2))
+    assert same_rows(fact.take(tables, late), ingest.monthly_fact(tables))
+
+
+def test_untouched_keys_keep_their_values(spark, small_dir):
+    tables = read_tables(spark, small_dir)
+    fact = incremental.StoredFact(spark, tempfile.mkdtemp(prefix="fullyear-upsert-"))
+    early, late = (f(tables, CUTOFF) for f in (incremental.files_delivered_before, incremental.files_delivered_from))
+    before = spark.createDataFrame(fact.take(tables, early).collect(), fact.current().schema)
+    touched = incremental.fact_for_files(tables, late).select(*ingest.FACT_KEYS)
+    after = fact.take(tables, late)
+    keys = list(ingest.FACT_KEYS)
+    assert same_rows(before.join(touched, keys, "left_anti"), after.join(touched, keys, "left_anti"))
+
+
+def test_corrections_replace_and_remove_figures(spark):
+    # Made-up extracts: one corrected, one corrected to nothing, one reordered only, one never corrected.
+    files = [("inbox", name) for name in ("2301a.gz", "2302a.gz", "2303a.gz", "2301b.gz")]
+    files += [("inbox/old", name) for name in ("2301a.gz", "2302a.gz", "2303a.gz")]
+    listing = [(f"{folder}/{name}", folder, name, datetime(2023, 2, 1), 1) for folder, name in files]
+    lines = [
+        ("inbox/2301a.gz", 1, "7", 5), ("inbox/old/2301a.gz", 1, "7", 3), ("inbox/old/2301a.gz", 2, "7", 1),
+        ("inbox/2301b.gz", 1, "7", 10), ("inbox/old/2302a.gz", 1, "7", 4),
+        ("inbox/2303a.gz", 1, "7", 1), ("inbox/2303a.gz", 1, "7", 2),
+        ("inbox/old/2303a.gz", 1, "7", 2), ("inbox/old/2303a.gz", 1, "7", 1),
+    ]
+    rows = [(path, outlet, 1, code, "tx", units, Decimal(units), None) for path, outlet, code, units in lines]
+    tables = ExtractTables(
+        files=spark.createDataFrame(listing, ", ".join(f"{n} {k}" for n, k in EXTRACT_FILE_COLUMNS)),
+        rows=spark.createDataFrame(rows, ", ".join(f"{n} {k}" for n, k in EXTRACT_ROW_COLUMNS)),
+        master=spark.createDataFrame([("007", "E")], "product_code string, product_class string"),
     )
-    after = table.merge(tables, late)
-    keys = ["outlet_id", "product_group", "year", "month"]
-    untouched_before = before.join(touched, keys, "left_anti")
-    untouched_after = after.join(touched, keys, "left_anti")
-    assert same_rows(untouched_before, untouched_after)
+    root = tempfile.mkdtemp(prefix="fullyear-correction-")
+    changes = incremental.extract_correction(spark, tables, root)
+    found = {(r.outlet_id, r.month): (r.n_rows_before, r.n_rows_after, r.units_before, r.units_after) for r in changes.collect()}
+    assert found == {(1, 1): (2, 2, 13, 15), (2, 1): (1, None, 1, None), (1, 2): (1, None, 4, None)}
+    fact = incremental.StoredFact(spark, f"{root}/fact")
+    stored = spark.createDataFrame(fact.current().collect(), fact.current().schema)
+    assert same_rows(stored, ingest.monthly_fact(tables))
+    again = fact.take(tables, incremental.corrected_files(tables.files).where("earlier_path is not null").drop("earlier_path"))
+    assert incremental.changed_figures(stored, again).isEmpty()
 
 
 def test_profile_check_rejects_a_bad_profile(spark):
@@ -100,24 +131,6 @@ def test_series_check_catches_missing_and_repeated_rows(spark, small_dir):
         batch.check_one_row_per_series(series.orderBy("outlet_id").offset(1), fact)
 
 
-def test_compaction_keeps_the_fact_and_later_merges_work(spark, small_dir):
-    tables = read_tables(spark, small_dir)
-    root = tempfile.mkdtemp(prefix="fullyear-compact-")
-    table = incremental.MonthlyFactTable(spark, root)
-    before = table.merge(tables, incremental.files_delivered_before(tables, CUTOFF))
-    before_rows = before.collect()
-    compacted = table.compact()
-    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, before_rows))
-    assert len(set(table._period_versions().values())) == 1
-    late = incremental.files_delivered_from(tables, CUTOFF)
-    assert same_rows(table.merge(tables, late), ingest.monthly_fact(tables))
-    version = table.current_version()
-    table.merge(tables, late)
-    assert table.current_version() == version
-    reopened = incremental.MonthlyFactTable(spark, root)
-    assert same_rows(reopened.current(), ingest.monthly_fact(tables))
-
-
 def test_beyond_the_file_list_bound_the_join_path_gives_the_same_results(spark, small_dir):
     # A bound of one file sends file selection and merges through plain joins.
     cfg = EstimateConfig(pushdown_files=1)
@@ -126,10 +139,6 @@ def test_beyond_the_file_list_bound_the_join_path_gives_the_same_results(spark,
     root = tempfile.mkdtemp(prefix="fullyear-unbounded-")
     merged = incremental.monthly_fact_upsert(spark, tables, root, CUTOFF, cfg)
     assert same_rows(merged, ingest.monthly_fact(tables))
-    table = incremental.MonthlyFactTable(spark, root, cfg)
-    version = table.current_version()
-    table.merge(tables, incremental.files_delivered_from(tables, CUTOFF, cfg))
-    assert table.current_version() == version
 
 
 def test_batch_run_for_one_year_matches_the_single_year_sql(spark, small_dir):
