@@ -36,12 +36,8 @@ class EstimateConfig:
     # Largest product dimension (rows) that is broadcast to the join.
     broadcast_rows: int = 2_000_000
     # Largest number of files whose paths are collected and pushed into the
-    # scan as a literal list (and whose periods are broadcast); beyond it the
-    # file selection is a plain join that Spark plans by size.
+    # scan as a literal list; the periods of more files are joined without it.
     pushdown_files: int = 2_000
-    # Largest number of values per group held in memory by an exact median;
-    # above it the median is found by distributed rank selection.
-    median_in_memory: int = 2_000_000
 
     @property
     def classes(self) -> tuple[str, ...]:
@@ -55,11 +51,5 @@ class EstimateConfig:
                 seen.append(g)
         return tuple(seen)
 
-    @property
-    def profile_bound(self) -> int:
-        """Upper bound on (group, month) pairs: the size of any profile."""
-        lo, hi = self.month_range
-        return len(self.groups) * (hi - lo + 1)
-
 
 DEFAULT = EstimateConfig()

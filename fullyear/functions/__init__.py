@@ -9,7 +9,6 @@ from fullyear.functions.columns import (
     scaled_ratio,
     sorted_concat,
     source_kept,
-    zero_if_null_sum,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "scaled_ratio",
     "sorted_concat",
     "source_kept",
-    "zero_if_null_sum",
 ]

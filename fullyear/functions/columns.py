@@ -66,8 +66,3 @@ def scaled_ratio(numerator: Column, denominator: Column, scale: float) -> Column
 def sorted_concat(values: Column) -> Column:
     """Aggregate: the values sorted ascending as text and joined without separator."""
     return F.array_join(F.sort_array(F.collect_list(values)), "")
-
-
-def zero_if_null_sum(value: Column, type_name: str) -> Column:
-    """Aggregate: sum of a column with nulls as 0, cast to the given type."""
-    return F.coalesce(F.sum(value), F.lit(0)).cast(type_name)

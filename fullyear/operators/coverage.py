@@ -29,11 +29,6 @@ def outlet_months_over_window() -> Column:
     )
 
 
-def with_outlet_months(fact: DataFrame) -> DataFrame:
-    """Monthly rows with their outlet's outlet_months."""
-    return fact.withColumn("outlet_months", outlet_months_over_window())
-
-
 def outlet_coverage(fact: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """One row per outlet: outlet_months, n_groups, eligible."""
     return fact.groupBy("outlet_id").agg(

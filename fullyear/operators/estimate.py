@@ -146,6 +146,52 @@ def annual_estimates_legacy(
     return annualize(summary, cfg)
 
 
+def completed_year(fact: DataFrame, profile: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """A figure for every month of the profile, for each series whose outlet reported enough months.
+
+    ``fact`` holds one year. A month that was reported keeps its own figures;
+    the others get what the season lets expect: the observed sum by its weight,
+    times the month's index.
+    """
+    summary = series_summary(fact, profile, cfg).where(F.col("outlet_months") >= cfg.min_months)
+    expected = {
+        f"{m}_expected": F.col(f"{m}_observed").cast("double")
+        / F.nullif(F.col(f"{m}_weight"), F.lit(0.0))
+        * F.col(_index(m))
+        for m in cfg.measures
+    }
+    months = summary.join(_profile_side(profile, cfg), "product_group").withColumns(expected)
+    reported = fact.select(*SERIES, "month", F.lit(True).alias("_reported"), *cfg.measures)
+    observed = F.col("_reported").isNotNull()
+    return months.join(reported, [*SERIES, "month"], "left").select(
+        *SERIES,
+        "month",
+        observed.alias("observed"),
+        *[F.when(observed, F.col(m).cast("double")).otherwise(F.col(f"{m}_expected")).alias(m) for m in cfg.measures],
+        *expected,
+    )
+
+
+def product_annual_estimates(
+    product_sales: DataFrame, summary: DataFrame, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    """What each product would have sold in a full year, over the outlets that reported enough months.
+
+    ``product_sales`` has a row for each outlet, group and product; ``summary``
+    is the ``series_summary``. A product's sales in an outlet are scaled like the
+    outlet's series; outlets whose series has no weight add nothing.
+    """
+    eligible = summary.where(F.col("outlet_months") >= cfg.min_months).select(
+        *SERIES, *[f"{m}_weight" for m in cfg.measures]
+    )
+    return product_sales.join(eligible, list(SERIES)).groupBy("code_key", "product_group").agg(
+        F.count(F.lit(1)).alias("n_outlets"),
+        F.sum("units").cast("bigint").alias("units_observed"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue_observed"),
+        *[F.sum(scaled_ratio(F.col(m), F.col(f"{m}_weight"), cfg.periods)).alias(f"{m}_annual") for m in cfg.measures],
+    )
+
+
 def estimate_status(estimates: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Per series: 'few_months', 'no_weight' or 'estimated', with the inputs of the decision."""
     status = (

@@ -102,6 +102,15 @@ def file_monthly_rollup(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) ->
     return rollup_files(tables, selected_files(tables.files, cfg), cfg)
 
 
+def product_sales(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """Sales per outlet, product group and product code, over all periods."""
+    lines = kept(lines_of(tables.rows, selected_files(tables.files, cfg), cfg), cfg)
+    joined = join_on_code(lines, product_matches(tables.master, cfg), "inner")
+    return weighted_rollup(
+        joined.withColumn("code_key", code_key(F.col("product_code"))), ("outlet_id", "product_group", "code_key")
+    )
+
+
 def ingest_audit(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Per selected file: lines read, kept by the source filter, removed, and joined.
 

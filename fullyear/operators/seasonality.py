@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.functions import scaled_ratio
-from fullyear.operators.median import exact_median, largest_key
+from fullyear.operators.median import exact_ranks
 
 SERIES = ("outlet_id", "product_group")
 PROFILE_KEYS = ("product_group", "month")
@@ -116,22 +116,9 @@ def median_values(fact: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
 
 def median_index(fact: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Exact medians of the own indices per (product_group, month), with n_values."""
-    values = median_values(fact, cfg)
-    keys = list(PROFILE_KEYS)
-    largest = largest_key(values, keys)
-    if largest <= cfg.median_in_memory:
-        # Every pair fits in one task: all medians and the count in one aggregate.
-        return values.groupBy(*keys).agg(
-            *[F.median(_index(m)).alias(_median(m)) for m in cfg.measures],
-            F.count(F.lit(1)).alias("n_values"),
-        )
-    result = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
-    for m in cfg.measures:
-        med = exact_median(values, keys, _index(m), cfg.median_in_memory, largest)
-        result = result.join(
-            F.broadcast(med.withColumnRenamed(_index(m), _median(m))), keys, "left"
-        )
-    return result.select(*keys, *[_median(m) for m in cfg.measures], "n_values")
+    return exact_ranks(
+        median_values(fact, cfg), list(PROFILE_KEYS), {_median(m): (_index(m), 50) for m in cfg.measures}
+    )
 
 
 def profile_pairs(fact: DataFrame) -> DataFrame:

@@ -432,6 +432,115 @@ ANNUAL_ESTIMATES_FOR_YEAR_SQL = with_views(
 )
 
 
+def _year_fact(spark: SparkSession, tables_dir: str, cfg: EstimateConfig, years: tuple[str, ...]) -> DataFrame:
+    store = TableStore.new_run(spark, "year-fact")
+    return batch.build_monthly_fact(_tables(spark, tables_dir), store, cfg, years)
+
+
+def completed_year(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT, years: tuple[str, ...] = YEARS
+) -> DataFrame:
+    fact = _year_fact(spark, tables_dir, cfg, years)
+    return estimate.completed_year(fact, seasonality.seasonal_profile(fact, cfg), cfg)
+
+
+COMPLETED_YEAR_SQL = with_views(
+    """
+SELECT s.outlet_id, s.product_group, p.month, f.month IS NOT NULL AS observed,
+       CASE WHEN f.month IS NOT NULL THEN f.units::DOUBLE ELSE eu END AS units,
+       CASE WHEN f.month IS NOT NULL THEN f.revenue::DOUBLE ELSE er END AS revenue,
+       eu AS units_expected, er AS revenue_expected
+FROM summary s JOIN profile p USING (product_group)
+LEFT JOIN monthly_fact f
+  ON f.outlet_id = s.outlet_id AND f.product_group = s.product_group AND f.month = p.month,
+LATERAL (SELECT s.units_observed::DOUBLE / nullif(s.units_weight, 0) * p.units_index AS eu,
+                s.revenue_observed::DOUBLE / nullif(s.revenue_weight, 0) * p.revenue_index AS er)
+WHERE s.outlet_months >= 10
+""",
+    monthly_fact=_YEAR_FACT_SQL,
+    profile=seasonality.SEASONAL_PROFILE_SQL,
+    summary=estimate.SERIES_SUMMARY_SQL,
+)
+
+
+def product_annual_estimates(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    summary = series_summary(spark, tables_dir, cfg)
+    return estimate.product_annual_estimates(ingest.product_sales(_tables(spark, tables_dir), cfg), summary, cfg)
+
+
+PRODUCT_ANNUAL_ESTIMATES_SQL = with_views(
+    """
+SELECT l.code_key, l.product_group, count(DISTINCT l.outlet_id)::BIGINT AS n_outlets,
+       coalesce(sum(l.units), 0)::BIGINT AS units_observed,
+       coalesce(sum(l.revenue), 0)::DECIMAL(28,2) AS revenue_observed,
+       sum(12.0 * coalesce(l.units, 0)::DOUBLE / nullif(s.units_weight, 0)) AS units_annual,
+       sum(12.0 * coalesce(l.revenue, 0)::DOUBLE / nullif(s.revenue_weight, 0)) AS revenue_annual
+FROM joined l JOIN summary s USING (outlet_id, product_group)
+WHERE s.outlet_months >= 10 GROUP BY l.code_key, l.product_group
+""",
+    joined=f"""
+SELECT l.outlet_id, l.line_key AS code_key, p.product_group, l.units, l.revenue
+FROM ({ingest.KEPT_LINES_SQL}) l
+JOIN ({PRODUCT_GROUPS_SQL}) p ON l.line_key IS NOT DISTINCT FROM p.code_key
+""",
+    **_PROFILE_VIEWS,
+    summary=estimate.SERIES_SUMMARY_SQL,
+)
+
+
+def estimate_backtest(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT, years: tuple[str, ...] = YEARS
+) -> DataFrame:
+    return reports.estimate_backtest(_year_fact(spark, tables_dir, cfg, years), cfg)
+
+
+def half_profile_sql(first: bool) -> str:
+    """Reference SQL of the profile learned on one half of the outlets."""
+    side = "<" if first else ">="
+    return with_views(
+        seasonality.SEASONAL_PROFILE_SQL,
+        monthly_fact=f"SELECT * FROM year_fact WHERE substring(md5(outlet_id::VARCHAR), 1, 1) {side} '8'",
+    )
+
+
+ESTIMATE_BACKTEST_SQL = with_views(
+    """
+WITH test AS (
+  SELECT outlet_id, product_group, sum(units) AS ut, sum(revenue) AS rt,
+         substring(md5(outlet_id::VARCHAR), 1, 1) < '8' AS in_a
+  FROM year_fact GROUP BY outlet_id, product_group
+  HAVING count(*) = 12 AND min(month) = 1 AND max(month) = 12 AND count(DISTINCT month) = 12),
+other AS (SELECT false AS in_a, * FROM profile_a UNION ALL SELECT true, * FROM profile_b),
+guess AS (
+  SELECT t.product_group, k.n AS known_months, t.outlet_id, any_value(t.ut) AS ut, any_value(t.rt) AS rt,
+         12.0 * sum(f.units)::DOUBLE / nullif(sum(coalesce(p.units_index, 0)), 0) AS eu,
+         12.0 * sum(f.revenue)::DOUBLE / nullif(sum(coalesce(p.revenue_index, 0)), 0) AS er
+  FROM test t CROSS JOIN (SELECT unnest(range(1, 12))::INT AS n) k
+  JOIN year_fact f ON f.outlet_id = t.outlet_id AND f.product_group = t.product_group AND f.month <= k.n
+  LEFT JOIN other p ON p.in_a = t.in_a AND p.product_group = t.product_group AND p.month = f.month
+  GROUP BY t.product_group, k.n, t.outlet_id),
+miss AS (
+  SELECT *, abs(eu - ut::DOUBLE) / nullif(abs(ut::DOUBLE), 0) AS mu,
+         abs(er - rt::DOUBLE) / nullif(abs(rt::DOUBLE), 0) AS mr FROM guess)
+SELECT product_group, known_months, count(*)::BIGINT AS n_series,
+       median(mu) AS units_error_median, quantile_disc(mu, 0.9) AS units_error_p90,
+       median(mr) AS revenue_error_median, quantile_disc(mr, 0.9) AS revenue_error_p90
+FROM miss GROUP BY product_group, known_months
+""",
+    year_fact=_YEAR_FACT_SQL,
+    profile_a=half_profile_sql(True),
+    profile_b=half_profile_sql(False),
+)
+
+
+def profile_influence(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    return reports.profile_influence(_fact(spark, tables_dir, cfg), cfg)
+
+
 def late_line_impact(
     spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:

@@ -1,94 +1,68 @@
-"""Exact medians: the distributed path against a brute-force median."""
+"""Exact medians and other ranks against brute force."""
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from fullyear.operators import median as med
 
 
-def brute_force(rows):
-    groups = {}
+def brute_force(rows, percent=50):
+    groups: dict = {}
     for key, value in rows:
         if value is not None:
             groups.setdefault(key, []).append(value)
-    return {k: statistics.median(v) for k, v in groups.items()}
+    if percent == 50:
+        return {k: statistics.median(v) for k, v in groups.items()}
+    return {k: sorted(v)[math.ceil(percent * len(v) / 100) - 1] for k, v in groups.items()}
 
 
 def made_up_values():
     rng = random.Random(7)
     rows = []
-    # Odd and even counts, a single value, ties, a hot repeated value, nulls.
+    # Odd and even counts, a single value, ties, a hot repeated value, nulls, and one very large key.
     rows += [("odd", float(v)) for v in [5, 1, 9, 3, 7]]
     rows += [("even", float(v)) for v in [1, 2, 4, 8]]
     rows += [("single", 42.0)]
     rows += [("ties", 1.0)] * 6 + [("ties", 2.0)] * 5
     rows += [("hot", 0.0)] * 3000 + [("hot", rng.uniform(-5, 5)) for _ in range(1001)]
+    rows += [("gap", 0.0)] * 2000 + [("gap", 1.0)] * 2000
     rows += [("spread", rng.gauss(0, 10)) for _ in range(5000)]
+    rows += [("large", rng.gauss(0, 10)) for _ in range(60_000)]
     rows += [("nulls", None), ("nulls", 3.0), ("nulls", None), ("nulls", 1.0)]
     rows += [("only_null", None)]
     return rows
 
 
-@pytest.mark.parametrize("buckets", [2, 7, 64])
-def test_distributed_median_equals_brute_force(spark, buckets):
+def test_ranks_equal_brute_force(spark):
     rows = made_up_values()
-    df = spark.createDataFrame(rows, "k string, v double")
-    got = {
-        r["k"]: r["v"]
-        for r in med._distributed_median(df, ["k"], "v", buckets).collect()
-    }
-    want = brute_force(rows)
-    assert set(got) == set(want)
-    for key, value in want.items():
-        assert got[key] == pytest.approx(value, rel=1e-12, abs=1e-12), key
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r["k"]: r for r in med.exact_ranks(df, ["k"], {"mid": ("v", 50), "high": ("v", 90)}).collect()}
+    mid, high = brute_force(rows), brute_force(rows, 90)
+    assert set(got) == set(mid)
+    for key in mid:
+        assert got[key]["mid"] == pytest.approx(mid[key], rel=1e-12, abs=1e-12), key
+        assert got[key]["high"] == high[key], key
+        assert got[key]["n_values"] == sum(k == key and v is not None for k, v in rows)
 
 
-def test_in_memory_and_distributed_paths_agree(spark):
+def test_values_around_the_middle_keep_their_ranks(spark):
     rows = made_up_values()
-    df = spark.createDataFrame(rows, "k string, v double")
-    small = {r["k"]: r["v"] for r in med.exact_median(df, ["k"], "v", 10**9).collect()}
-    large = {r["k"]: r["v"] for r in med.exact_median(df, ["k"], "v", 0).collect()}
-    assert small.keys() == large.keys()
-    for key in small:
-        assert small[key] == pytest.approx(large[key], rel=1e-12, abs=1e-12)
-
-
-def test_median_of_even_count_is_mean_of_middle_pair(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 4.0), ("a", 8.0)], "k string, v double")
-    for limit in (0, 100):
-        assert med.exact_median(df, ["k"], "v", limit).first()["v"] == 3.0
-
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    for r in med.values_around(df, ["k"], {"mid": ("v", 50)}, margin=5).collect():
+        ordered = sorted(v for k, v in rows if k == r["k"] and v is not None)
+        low, high = max(1, r["rank"] - 5), min(len(ordered), r["rank"] + 6)
+        assert r["first"] == low and r["near"] == ordered[low - 1 : high], r["k"]
 
-def test_percentile_approx_is_not_the_median(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,)], "v double")
-    assert df.agg(F.percentile_approx("v", 0.5)).first()[0] == 2.0
 
-
-def test_distributed_median_on_random_inputs(spark):
-    hypothesis = pytest.importorskip("hypothesis")
-    st = hypothesis.strategies
-    cases = []
-
-    # Values drawn from a few levels so that ties are common.
-    @hypothesis.given(
-        st.lists(
-            st.tuples(st.sampled_from("abc"), st.integers(-3, 3).map(float)),
-            min_size=1,
-            max_size=60,
-        ),
-        st.integers(2, 9),
-    )
-    @hypothesis.settings(max_examples=15, deadline=None)
-    def collect(rows, buckets):
-        cases.append((rows, buckets))
-
-    collect()
-    for rows, buckets in cases:
-        df = spark.createDataFrame(rows, "k string, v double")
-        got = {r["k"]: r["v"] for r in med._distributed_median(df, ["k"], "v", buckets).collect()}
-        assert got == pytest.approx(brute_force(rows))
+def test_median_on_random_inputs(spark):
+    rng = random.Random(1)
+    # Many small keys with values from a few levels, so that ties are common.
+    rows = [(f"k{i}", float(rng.randint(-3, 3))) for i in range(200) for _ in range(rng.randint(1, 60))]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["mid"] for r in med.exact_ranks(df, ["k"], {"mid": ("v", 50)}).collect()}
+    assert got == pytest.approx(brute_force(rows))

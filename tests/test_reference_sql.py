@@ -30,6 +30,11 @@ ON_DIRTY_TABLES = (
     "annual_estimates_legacy",
     "indexed_month_totals",
     "series_missing_months",
+    "median_index",
+    "extract_correction",
+    "completed_year",
+    "product_annual_estimates",
+    "estimate_backtest",
 )
 
 
@@ -49,16 +54,6 @@ def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["median_index", "seasonal_profile_build", "annual_estimates"])
-def test_distributed_median_path_matches_reference_sql(spark, odd_dir, name):
-    # A bound of zero values per pair sends every median through rank selection.
-    cfg = EstimateConfig(median_in_memory=0)
-    ok, message = rows_match(
-        getattr(q, name)(spark, odd_dir, cfg), odd_dir, getattr(q, f"{name.upper()}_SQL")
-    )
-    assert ok, message
-
-
 @pytest.mark.parametrize(
     "name",
     ["skipped_files", "period_deliveries", "ingest_audit", "extract_rows_with_period", "estimate_revisions"],

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import statistics
+from collections import defaultdict
 from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
 
-from fullyear.operators import reports
+from fullyear.operators import reports, seasonality
 from fullyear.plans import queries
 from fullyear.sources.tables import ExtractTables
 
@@ -80,3 +82,65 @@ def test_the_reports_hold_their_laws_on_the_tables(spark, small_dir):
     assert all(r[1] is None or r[1] == pytest.approx(1) for r in shares.collect())
     sums = queries.profile_stability(spark, small_dir).groupBy("product_group").agg({"units_index_a": "sum"})
     assert all(r[1] is None or r[1] == pytest.approx(12) for r in sums.collect())
+
+
+def learn_profile(rows: list[dict], measure: str) -> dict:
+    """The profile by its definition: (group, month) to index, from monthly rows in memory."""
+    series = defaultdict(list)
+    for r in rows:
+        series[r["outlet_id"], r["product_group"]].append(r)
+    values = defaultdict(list)
+    for (_, group), own in series.items():
+        totals = [float(sum(r[m] for r in own)) for m in ("units", "revenue")]
+        if len(own) == 12 and all(totals):
+            for r in own:
+                values[group, r["month"]].append(12 * float(r[measure]) / float(sum(x[measure] for x in own)))
+    medians = {key: statistics.median(v) for key, v in values.items()}
+    sums = defaultdict(float)
+    for (group, _), value in medians.items():
+        sums[group] += value
+    return {key: 12 * value / sums[key[0]] for key, value in medians.items() if sums[key[0]]}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_influence_equals_learning_the_profile_again(spark, request, folder):
+    fact = queries.monthly_fact_build(spark, request.getfixturevalue(folder))
+    rows = [r.asDict() for r in fact.collect()]
+    # One outlet with a group of its own, and one whose months repeat over two years.
+    rows += [dict(rows[0], outlet_id=-1, product_group="alone", year="23", month=m, units=m, revenue=m) for m in range(1, 13)]
+    rows += [
+        dict(rows[0], outlet_id=-2, product_group="E", year=year, month=m, units=m * m, revenue=50 - m)
+        for year in ("22", "23")
+        for m in range(1, 7)
+    ]
+    rows = [dict(r, revenue=Decimal(r["revenue"])) for r in rows]
+    found = reports.profile_influence(spark.createDataFrame(rows, fact.schema)).collect()
+    entered = seasonality.panel_series(spark.createDataFrame(rows, fact.schema)).where("in_median")
+    assert {r[:2] for r in found} == {r[:2] for r in entered.collect()} and len(found) > 10
+    for measure in ("units", "revenue"):
+        whole = learn_profile(rows, measure)
+        for r in found:
+            left = learn_profile([x for x in rows if x["outlet_id"] != r.outlet_id], measure)
+            shifts = [abs(whole[key] - left[key]) for key in whole if key[0] == r.product_group and key in left]
+            want = max(shifts) if shifts else None
+            assert r[f"{measure}_shift"] == (want if want is None else pytest.approx(want, abs=2e-9))
+
+
+def test_backtest_by_hand(spark):
+    # Two outlets, one in each half, with made-up sales.
+    ids = {reports_half(i): i for i in range(40)}
+    flat = [(ids[True], "E", "23", m, 1, 10, Decimal(5)) for m in range(1, 13)]
+    rising = [(ids[False], "E", "23", m, 1, m, Decimal(m)) for m in range(1, 13)]
+    schema = "outlet_id long, product_group string, year string, month int, n_rows long, units long, revenue decimal(28,2)"
+    found = {r.known_months: r for r in reports.estimate_backtest(spark.createDataFrame(flat + rising, schema)).collect()}
+    assert sorted(found) == list(range(1, 12)) and {r.n_series for r in found.values()} == {2}
+    for n, r in found.items():
+        # The flat outlet is estimated with the rising profile, and the other way round.
+        flat_error = abs(12 * 10 * n / sum(12 * m / 78 for m in range(1, n + 1)) - 120) / 120
+        rising_error = abs(12 * sum(range(1, n + 1)) / n - 78) / 78
+        assert r.units_error_median == pytest.approx((flat_error + rising_error) / 2)
+        assert r.units_error_p90 == pytest.approx(max(flat_error, rising_error))
+
+
+def reports_half(outlet: int) -> bool:
+    return hashlib.md5(str(outlet).encode()).hexdigest()[0] < "8"
