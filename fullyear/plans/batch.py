@@ -157,13 +157,38 @@ def run_on_delivery_folder(
     cfg: EstimateConfig = DEFAULT,
     years: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """The batch run straight on a delivery folder and a delimited product master.
+    """The batch run straight on a delivery folder; see ``read_delivery_folder``."""
+    tables = read_delivery_folder(spark, delivery_dir, master_path, cfg, years)
+    return run_on_tables(spark, tables, output_dir, cfg, years)
 
-    The folder is listed without reading content; only the lines of the
-    files selected by name are read.
+
+def read_delivery_folder(
+    spark: SparkSession,
+    delivery_dir: str,
+    master_path: str,
+    cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
+) -> ExtractTables:
+    """The input tables of a delivery folder and a delimited product master.
+
+    The folder is listed without reading content; only files selected by name,
+    and by year if ``years`` are given, are ever opened. A missing folder, an
+    unreadable file or one without the needed columns is an error.
     """
     listing = list_delivered_files(spark, delivery_dir)
-    paths = selected_files(listing, cfg).select("file_path").collect()
+    wanted = listing if years is None else files_of_years(listing, years)
+    paths = selected_files(wanted, cfg).select("file_path").collect()
     rows = read_extract_lines(spark, delivery_dir, sorted(r.file_path for r in paths))
-    master = read_product_master_file(spark, master_path)
-    return run_on_tables(spark, ExtractTables(listing, rows, master), output_dir, cfg, years)
+    return ExtractTables(listing, rows, read_product_master_file(spark, master_path))
+
+
+def load_delivery_folder(
+    spark: SparkSession,
+    delivery_dir: str,
+    master_path: str,
+    store: TableStore,
+    cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Load a delivery folder into the monthly fact, replacing an earlier one in ``store``."""
+    return build_monthly_fact(read_delivery_folder(spark, delivery_dir, master_path, cfg, years), store, cfg, years)

@@ -9,15 +9,18 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fullyear.operators import ingest
+from fullyear.plans import batch
 from fullyear.sources.files import (
     list_delivered_files,
     read_extract_lines,
     read_product_master_file,
 )
 from fullyear.operators.manifest import selected_files
+from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
 
 # Header order of the written extracts: not the table's order, with one
@@ -143,13 +146,41 @@ def test_fractions_of_pieces_and_missing_columns_fail(spark):
     )
     with pytest.raises(Exception, match="units is not a whole number: 3.5"):
         read_extract_lines(spark, root, ["inbox/2301.gz"]).collect()
-    with pytest.raises(ValueError, match="pdf_phy_id"):
+    with pytest.raises(ValueError, match="pdf_phy_id.*2302.gz"):
         read_extract_lines(spark, root, ["inbox/2302.gz"])
 
 
-def test_batch_run_on_the_folder_equals_the_run_on_tables(spark, delivery, small_dir):
-    from fullyear.plans import batch
+def test_selected_files_that_cannot_be_read_fail(spark):
+    good = "fonte;pdf_phy_id;tx_aic_code;unita;euro\ntx;5;012;1;1.50\n"
+    root = write_extracts({"2301.gz": good, "2302.gz": "", "2315.gz": "", "2203.gz": good, "2204.gz": "not a header\n"})
+    master = os.path.join(root, "products.csv")
+    with open(master, "w") as out:
+        out.write("code|class\n012|E\n")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="fullyear-load-"))
+    # Files without a header: one is empty, the other has a line that is none. One is of a year not asked for.
+    with pytest.raises(ValueError, match="1 file.*inbox/2302.gz"):
+        batch.load_delivery_folder(spark, root, master, store, years=("23",))
+    with pytest.raises(ValueError, match="2 file.*inbox/2204.gz, inbox/2302.gz"):
+        batch.load_delivery_folder(spark, root, master, store)
+    with open(os.path.join(root, "inbox", "2302.gz"), "wb") as out:
+        out.write(gzip.compress((good * 1000).encode())[:60])  # cut off
+    with pytest.raises(Exception, match="2302.gz|end of input|EOF"):
+        batch.load_delivery_folder(spark, root, master, store, years=("23",)).collect()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        batch.load_delivery_folder(spark, f"{root}/nowhere", master, store)
+
+
+def test_an_empty_folder_gives_an_empty_fact(spark):
+    root = tempfile.mkdtemp(prefix="fullyear-nothing-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="fullyear-load-"))
+    master = os.path.join(tempfile.mkdtemp(prefix="fullyear-master-"), "products.csv")
+    with open(master, "w") as out:
+        out.write("code|class\n012|E\n")
+    fact = batch.load_delivery_folder(spark, root, master, store)
+    assert fact.columns == list(ingest.FACT_COLUMNS) and fact.isEmpty()
+
 
+def test_batch_run_on_the_folder_equals_the_run_on_tables(spark, delivery, small_dir):
     tables, root = delivery
     on_folder = batch.run_on_delivery_folder(
         spark, os.path.join(root, "area"), os.path.join(root, "product_master.csv"),
