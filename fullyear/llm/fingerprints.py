@@ -10,10 +10,13 @@ ascending order, eight base-64 characters each.
 from __future__ import annotations
 
 import base64
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -103,46 +106,44 @@ def edited_fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The edited text has its last third replaced by as much of the next
     document's beginning (next lower ``doc_id``; the lowest takes the
     highest). ``docs`` needs ``doc_id`` and ``text``, other columns are
-    ignored, and a null text counts as empty.
+    ignored, and a null text counts as empty. Of repeated rows with one
+    ``doc_id``, each follows another one of them.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("id_range").orderBy("own", "doc_id")
-    n = F.char_length("text")
-    third = F.floor(n / 3).cast("int")
-
-    @F.pandas_udf("edited_fingerprint string, near_edited double, near_next double")
-    def compare(
-        texts: pd.Series, prints: pd.Series, following: pd.Series
-    ) -> pd.DataFrame:
-        rows = []
-        for new, old, other in zip(sketches(texts), prints, following):
-            old = from_text(old)
-            rows.append((to_text(new), resemblance(old, new), resemblance(old, from_text(other))))
-        return pd.DataFrame(rows, columns=["edited_fingerprint", "near_edited", "near_next"])
-
-    near = (
-        id_ranges(spark, texts)
-        .withColumn("next_text", F.lag("text").over(order))
-        .withColumn("fingerprint", fingerprint("text"))
-        .withColumn("next_fingerprint", F.lag("fingerprint").over(order))
-        .where("own")
-        .select(
-            "doc_id",
-            n.cast("long").alias("n_chars"),
-            F.concat(
-                F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)
-            ).alias("edited"),
-            "fingerprint",
-            "next_fingerprint",
-        )
-        .withColumn("near", compare("edited", "fingerprint", "next_fingerprint"))
-    )
-    return near.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "near.edited_fingerprint",
-        "near.near_edited",
-        "near.near_next",
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, before_print = "", np.empty(0, dtype=np.uint64)
+        for batch in batches:
+            own = batch.column("own").to_pylist()
+            texts = batch.column("text").to_pylist()
+            prints = sketches(texts)
+            previous = [before_print, *prints[:-1]]
+            edited = []
+            for text, following in zip(texts, [before, *texts[:-1]]):
+                third = len(text) // 3
+                edited.append(text[: len(text) - third] + following[:third])
+            before, before_print = texts[-1], prints[-1]
+            kept = [i for i, is_own in enumerate(own) if is_own]
+            edited = [edited[i] for i in kept]
+            new = sketches(edited)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(kept, pa.int64())),
+                    pa.array([len(texts[i]) for i in kept], pa.int64()),
+                    pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
+                    pa.array([to_text(prints[i]) for i in kept], pa.string()),
+                    pa.array([to_text(found) for found in new], pa.string()),
+                    pa.array([resemblance(prints[i], found) for i, found in zip(kept, new)], pa.float64()),
+                    pa.array([resemblance(prints[i], previous[i]) for i in kept], pa.float64()),
+                ],
+                names,
+            )
+
+    schema = (
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string,"
+        " edited_fingerprint string, near_edited double, near_next double"
     )
+    names = [column.split()[0] for column in schema.split(",")]
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # One exchange of the texts; a task then reads each range from its lowest id up.
+    ordered = id_ranges(spark, texts).repartition("id_range").sortWithinPartitions("id_range", "own", "doc_id")
+    return ordered.mapInArrow(compare, schema)

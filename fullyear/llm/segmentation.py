@@ -16,7 +16,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,22 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 N_BEST = 3
 REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 1000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class Pieces:
-    """A vocabulary as piece to (id, score), with bytes for characters it lacks."""
+    """A vocabulary as piece to (score, ids), with bytes for characters it lacks."""
 
     def __init__(self, rows: list[tuple[int, str, float]], byte_ids: list[int]):
-        self.scores = {piece: (number, score) for number, piece, score in rows}
+        self.pieces = {piece: (score, (number,)) for number, piece, score in rows}
         self.texts = {number: piece for number, piece, _ in rows}
         self.bytes = byte_ids
         self.byte_values = {number: value for value, number in enumerate(byte_ids)}
-        self.longest = max(map(len, self.scores), default=1)
-        self.byte_score = min((s for _, s in self.scores.values()), default=0.0) - 1.0
-        self.words: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        self.longest = max(map(len, self.pieces), default=1)
+        self.byte_score = min((s for s, _ in self.pieces.values()), default=0.0) - 1.0
+        self.words: dict[str, tuple[list[tuple[float, tuple[int, ...]]], bool]] = {}
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -58,21 +60,24 @@ class Pieces:
 
     def segment(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids) of a word, best first."""
-        size = len(word)
-        best = [0.0] + [-math.inf] * size
-        arriving: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                found = self.scores.get(word[start:end])
+        size, known, longest = len(word), self.pieces, self.longest
+        best = [0.0] * (size + 1)
+        arriving: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            if start:
+                # Every way on completes as its score says, so no more than the n best can matter.
+                arriving[start] = sorted(arriving[start], reverse=True)[:n]
+                best[start] = arriving[start][0][0]
+            behind = best[start]
+            if word[start] not in known:
+                ids = tuple(self.bytes[b] for b in word[start].encode())
+                arriving[start + 1].append((behind + self.byte_score * len(ids), start, self.byte_score * len(ids), ids))
+            for end in range(start + 1, min(size, start + longest) + 1):
+                found = known.get(word[start:end])
                 if found:
-                    arriving[end].append((start, found[1], (found[0],)))
-                elif end - start == 1:
-                    ids = tuple(self.bytes[b] for b in word[start:end].encode())
-                    arriving[end].append((start, self.byte_score * len(ids), ids))
-            # Every way on completes as its score says, so no more than the n best can matter.
-            ways = sorted(((best[start] + score, start, score, ids) for start, score, ids in arriving[end]), reverse=True)
-            best[end] = ways[0][0]
-            arriving[end] = [way[1:] for way in ways[:n]]
+                    arriving[end].append((behind + found[0], start, *found))
+        arriving[size] = sorted(arriving[size], reverse=True)[:n]
+        best[size] = arriving[size][0][0]
         found_paths, order = [], count()
         heap = [(-best[size], next(order), size, 0.0, None)]
         while heap and len(found_paths) < n:
@@ -84,51 +89,89 @@ class Pieces:
                     path = path[1]
                 found_paths.append((behind, tuple(ids)))
                 continue
-            for start, score, ids in arriving[at]:
+            for _, start, score, ids in arriving[at]:
                 total = behind + score
                 heapq.heappush(heap, (-best[start] - total, next(order), start, total, (ids, path)))
         return found_paths
 
+    def _known(self, word: str, n: int) -> tuple[list[tuple[float, tuple[int, ...]]], bool]:
+        """The ``n`` best segmentations of a word, and whether each of them spells it."""
+        found = self.words.get(word)
+        if found is None:
+            options = self.segment(word, n)
+            spelled = all(self._spell(ids) == word for _, ids in options)
+            found = self.words[word] = options, spelled
+        return found
+
+    def encode_all(self, texts: list[str], n: int = N_BEST) -> Iterator[tuple[list[tuple[float, np.ndarray]], bool]]:
+        """Per text its ``n`` best (score, ids), and whether they all spell it.
+
+        An empty text has one segmentation, without ids.
+        """
+        if len(self.words) >= REMEMBERED_WORDS:
+            self.words.clear()
+        numbers: dict[str, int] = {}
+        own = []
+        for text in texts:
+            words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+            own.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.int64))
+        found = [self._known(word, n) for word in numbers]
+        options = [ways for ways, _ in found]
+        spelled = np.array([spells for _, spells in found], dtype=bool)
+        scores = np.array([ways[0][0] for ways in options])
+        losses = np.array([ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf for ways in options])
+        sizes = np.array([len(ways[0][1]) for ways in options], dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        pool = np.fromiter(chain.from_iterable(ways[0][1] for ways in options), dtype=np.int32, count=int(sizes.sum()))
+        for words in own:
+            if not len(words):
+                yield [(0.0, np.empty(0, dtype=np.int32))], True
+                continue
+            size = sizes[words]
+            ends = np.cumsum(size)
+            best = pool[np.repeat(starts[words] - ends + size, size) + np.arange(ends[-1])]
+            yield self._deviate(best, ends, scores[words].sum(), losses[words], [options, words], n), bool(spelled[words].all())
+
     def encode(self, text: str, n: int = N_BEST) -> list[tuple[float, np.ndarray]]:
-        """The ``n`` best (score, ids) of a text; an empty text has one, without ids."""
-        if not text:
-            return [(0.0, np.empty(0, dtype=np.int32))]
-        known = self.words
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE))
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words) - known.keys():
-            known[word] = self.segment(word, n)
-        return self._combine([known[word] for word in words], n)
+        """The ``n`` best (score, ids) of one text."""
+        return next(self.encode_all([text], n))[0]
 
     @staticmethod
-    def _combine(found: list[list[tuple[float, tuple[int, ...]]]], n: int) -> list[tuple[float, np.ndarray]]:
-        total = math.fsum(options[0][0] for options in found)
+    def _deviate(best: np.ndarray, ends: np.ndarray, total: float, losses: np.ndarray, found: list, n: int) -> list[tuple[float, np.ndarray]]:
+        """The ``n`` best segmentations of a text, from its best one and where each word ends in it."""
+        options, words = found
         # A segmentation among the n best deviates only where a first deviation is among the n - 1 cheapest.
-        losses = ((options[0][0] - options[1][0], i) for i, options in enumerate(found) if len(options) > 1)
+        cheapest = np.argsort(losses, kind="stable")[: n - 1] if len(losses) < 64 else np.argpartition(losses, n - 2)[: n - 1]
         ways: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for _, i in heapq.nsmallest(n - 1, losses):
-            first = found[i][0][0]
+        for i in sorted(cheapest[np.isfinite(losses[cheapest])].tolist(), key=losses.__getitem__):
+            choices = options[words[i]]
+            first = choices[0][0]
             ways = heapq.nsmallest(
                 n,
                 (
                     (loss + first - score, (*taken, (i, k)) if k else taken)
                     for loss, taken in ways
-                    for k, (score, _) in enumerate(found[i])
+                    for k, (score, _) in enumerate(choices)
                 ),
             )
         out = []
         for loss, taken in ways:
-            chosen = [options[0][1] for options in found]
-            for i, k in taken:
-                chosen[i] = found[i][k][1]
-            out.append((total - loss, np.array([x for ids in chosen for x in ids], dtype=np.int32)))
+            parts, at = [], 0
+            for i, k in sorted(taken):
+                parts += [best[at : ends[i - 1] if i else 0], np.array(options[words[i]][k][1], dtype=np.int32)]
+                at = ends[i]
+            out.append((float(total - loss), np.concatenate([*parts, best[at:]])))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids spell, whichever segmentation they are."""
+        return self._spell(ids.tolist()).replace(SPACE, " ")[1:]
+
+    def _spell(self, ids: Iterable[int]) -> str:
+        if self.byte_values.keys().isdisjoint(ids):
+            return "".join([self.texts[number] for number in ids])
         pieces, raw = [], bytearray()
-        for number in ids.tolist():
+        for number in ids:
             if number in self.byte_values:
                 raw.append(self.byte_values[number])
                 continue
@@ -136,7 +179,7 @@ class Pieces:
                 pieces.append(raw.decode())
                 raw = bytearray()
             pieces.append(self.texts[number])
-        return ("".join(pieces) + raw.decode()).replace(SPACE, " ")[1:]
+        return "".join(pieces) + raw.decode()
 
 
 def best_segmentations(spark: SparkSession, docs: DataFrame, model_file: str, n: int = N_BEST) -> DataFrame:
@@ -151,16 +194,19 @@ def best_segmentations(spark: SparkSession, docs: DataFrame, model_file: str, n:
     def find(batches):
         pieces = shared.value
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = pieces.encode(text or "", n)
-                same = [pieces.decode(ids) == (text or "").replace(SPACE, " ") for _, ids in found]
+            doc_ids, texts = batch.column(0), [text or "" for text in batch.column(1).to_pylist()]
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                found = list(pieces.encode_all(texts[at : at + TEXTS_AT_ONCE], n))
+                many = np.array([len(ways) for ways, _ in found])
+                ids = [own for ways, _ in found for _, own in ways]
+                offsets = np.cumsum([0, *map(len, ids)])
                 yield pa.record_batch(
                     [
-                        pa.array([doc_id] * len(found), pa.int64()),
-                        pa.array(range(1, len(found) + 1), pa.int32()),
-                        pa.array([score for score, _ in found]),
-                        pa.array([ids for _, ids in found], pa.list_(pa.int32())),
-                        pa.array(same),
+                        doc_ids.take(pa.array(np.repeat(np.arange(at, at + len(found)), many))),
+                        pa.array(np.concatenate([np.arange(1, k + 1, dtype=np.int32) for k in many])),
+                        pa.array([score for ways, _ in found for score, _ in ways], pa.float64()),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids))),
+                        pa.array(np.repeat([spelled for _, spelled in found], many)),
                     ],
                     names=["doc_id", "rank", "score", "ids", "exact"],
                 )

@@ -27,12 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fullyear.llm.token_ids import encode
+from fullyear.llm.token_ids import encode, load_tokenizer
 from fullyear.sources.store import TableStore
 
 MAX_BITS = 20
 BLOCK_IDS = 256
 RUN_IDS = 1 << 18
+DOCS_COUNTED = 1000
 
 RUNS = (
     "part int, run_start long, doc_ids array<long>, sizes array<long>,"
@@ -120,31 +121,40 @@ class Decoder:
         return out.ravel()[:n_ids]
 
 
-def _batch_ids(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(ids, dtype="<u4") for ids in column.to_pylist()]
+def id_type(definition: str, end_id: int) -> str:
+    """The smallest integers that hold all ids: of 16 bits, or of 32."""
+    return "<u2" if max(load_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def _batch_ids(column: pa.Array, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(ids, dtype=kind) for ids in column.to_pylist()]
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Per document its ids, with ``end_id`` last, as little-endian 32-bit integers."""
+    """Per document its ids, with ``end_id`` last, as little-endian integers of ``id_type``."""
     shared = spark.sparkContext.broadcast(definition)
-    end = np.array([end_id], dtype="<u4")
+    end = np.array([end_id], dtype=id_type(definition, end_id))
 
     def to_ids(batches):
         for batch in batches:
-            ids = [np.concatenate([found, end]).tobytes() for found in encode(batch.column(1), shared.value)]
+            ids = [
+                np.append(found.astype(end.dtype), end).tobytes()
+                for found in encode(batch.column(1), shared.value, remember=True)
+            ]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(to_ids, "doc_id long, ids binary")
 
 
-def count_ids(ids: DataFrame) -> np.ndarray:
+def count_ids(ids: DataFrame, kind: str) -> np.ndarray:
     """How often each token occurs in all documents. The result is as long as the vocabulary."""
 
     def count(batches):
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for own in _batch_ids(batch.column(0)):
-                found = np.bincount(own, minlength=len(total))
+            own = _batch_ids(batch.column(0), kind)
+            for at in range(0, len(own), DOCS_COUNTED):
+                found = np.bincount(np.concatenate(own[at : at + DOCS_COUNTED]), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -169,7 +179,8 @@ def write_token_files(
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     ids = store.write(tokenize(spark, docs, definition, end_id), "ids")
-    lengths = code_lengths(count_ids(ids))
+    kind = id_type(definition, end_id)
+    lengths = code_lengths(count_ids(ids, kind))
     _, codes = canonical_codes(lengths)
     used = np.flatnonzero(lengths)
     table = [(int(token), int(lengths[token])) for token in used]
@@ -178,7 +189,7 @@ def write_token_files(
 
     def to_runs(batches):
         start = 0
-        for part, doc_ids, own in _runs(batches):
+        for part, doc_ids, own in _runs(batches, kind):
             flat = np.concatenate(own)
             payload, checkpoints, n_bits = pack(flat, *shared.value)
             row = [part, start, doc_ids, [len(x) for x in own], n_bits, checkpoints, payload]
@@ -209,11 +220,11 @@ SCHEMA = pa.schema(
 )
 
 
-def _runs(batches) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
+def _runs(batches, kind: str) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
     """Whole documents in runs of about ``RUN_IDS`` ids."""
     part, doc_ids, own, size = 0, [], [], 0
     for batch in batches:
-        for part, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _batch_ids(batch.column(2))):
+        for part, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _batch_ids(batch.column(2), kind)):
             doc_ids.append(doc_id)
             own.append(ids)
             size += len(ids)

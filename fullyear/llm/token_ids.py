@@ -20,7 +20,12 @@ import pyarrow.compute as pc
 #: Chunks given to the tokenizer at a time; its results take far more memory than ids.
 CHUNKS_AT_ONCE = 20_000
 
+#: Chunks whose ids a process keeps, and the longest of them.
+REMEMBERED_CHUNKS = 600_000
+LONGEST_REMEMBERED = 40
+
 _loaded: dict[int, object] = {}
+_chunks: dict[int, dict[str, list[int]]] = {}
 
 
 def load_tokenizer(definition: str):
@@ -109,11 +114,27 @@ def encode_chunks(tokenizer, chunks: list[str]) -> Iterator[list[int]]:
             yield found.ids
 
 
-def encode(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
-    """Per text its ids as unsigned 32-bit integers; a null text has none."""
+def remembered_chunks(tokenizer, definition: str, chunks: list[str]) -> list[list[int]]:
+    """The ids of each chunk; short ones are kept for the batches that follow in this process."""
+    known = _chunks.setdefault(hash(definition), {})
+    new = [chunk for chunk in chunks if chunk not in known]
+    found = dict(zip(new, encode_chunks(tokenizer, new)))
+    ids = [known[chunk] if chunk in known else found[chunk] for chunk in chunks]
+    if len(known) + len(new) > REMEMBERED_CHUNKS:
+        known.clear()
+    known.update((chunk, own) for chunk, own in found.items() if len(chunk) <= LONGEST_REMEMBERED)
+    return ids
+
+
+def encode(texts: pa.Array, definition: str, remember: bool = False) -> Iterator[np.ndarray]:
+    """Per text its ids as unsigned 32-bit integers; a null text has none.
+
+    With ``remember``, chunks met in earlier batches aren't encoded again.
+    """
     tokenizer = load_tokenizer(definition)
     bounds, numbers, chunks = cut(pc.fill_null(texts, ""), chunk_kind(definition))
-    found = [np.array(ids, dtype=np.uint32) for ids in encode_chunks(tokenizer, chunks)]
+    found = remembered_chunks(tokenizer, definition, chunks) if remember else encode_chunks(tokenizer, chunks)
+    found = [np.array(ids, dtype=np.uint32) for ids in found]
     lengths = np.array([len(ids) for ids in found], dtype=np.int64)
     starts = np.cumsum(lengths) - lengths
     pool = np.concatenate(found) if found else np.empty(0, dtype=np.uint32)

@@ -5,6 +5,7 @@ All texts are made up for the tests, personal data in them included.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -212,6 +213,15 @@ def test_fingerprints_estimate_and_merge(spark, docs, no_docs, texts):
     assert abs(fingerprints.distinct_shingles(many[: fingerprints.K]) / 50_000 - 1) < 0.25
     assert fingerprints.containment(halves[0], many[: fingerprints.K]) > 0.8
     got = by_id(fingerprints.edited_fingerprints(spark, docs))
+    for row, text, following in zip(got, texts, [texts[-1], *texts[:-1]], strict=True):
+        text, following = text or "", following or ""
+        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        assert row["n_chars"] == len(text)
+        assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        own, new, other = fingerprints.sketches([text, edited, following])
+        assert row["fingerprint"] == fingerprints.to_text(own) and row["edited_fingerprint"] == fingerprints.to_text(new)
+        assert row["near_edited"] == fingerprints.resemblance(own, new)
+        assert row["near_next"] == fingerprints.resemblance(own, other)
     assert [r["n_chars"] for r in got] == [len(t or "") for t in texts]
     assert got[7]["fingerprint"] == got[8]["fingerprint"] and got[8]["near_next"] == 1.0
     assert fingerprints.edited_fingerprints(spark, no_docs).count() == 0
@@ -256,8 +266,8 @@ def test_segmentations_are_the_best_of_all(tokenizer_dir):
         if not rest:
             yield 0.0, ()
         for end in range(1, len(rest) + 1):
-            if rest[:end] in pieces.scores:
-                number, score = pieces.scores[rest[:end]]
+            if rest[:end] in pieces.pieces:
+                score, (number,) = pieces.pieces[rest[:end]]
                 for total, ids in every(rest[end:]):
                     yield score + total, (number, *ids)
 
