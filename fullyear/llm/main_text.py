@@ -1,6 +1,7 @@
 """The main text of web pages: the best-scoring contiguous run of words and tags.
 
-Words outside menus, adverts and the like score for the text, tags against it,
+Elements whose names mark them as menus, adverts and the like are left out first,
+unless they wrap the article. Words score for the text, tags against it,
 and one linear scan finds the run with the highest sum. How much each tag
 costs is learned from pages that mark their article themselves: the log-odds
 of meeting the tag outside the article rather than inside.
@@ -12,7 +13,8 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ TRAINING_CHARS = 100_000
 LEAST_COST, MOST_COST = 0.02, 3.0
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*+(?:>|\Z)", re.S
 )
 _NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _WORD = re.compile(r"[a-z]+")
@@ -47,58 +49,97 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements that never hold the article, however much they say.
+NEVER = HIDDEN - {"form"}
 
 
 def _is_other(name: str, attributes: str, inside_article: bool) -> bool:
-    if name in HIDDEN or name in RAW or (name == "header" and not inside_article):
+    if name in HIDDEN or (name == "header" and not inside_article):
         return True
-    if name in ("html", "body", *ARTICLE) or "=" not in attributes:
+    if name in ("html", "body") or "=" not in attributes:
         return False
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
     return not OTHER.isdisjoint(_WORD.findall(names))
 
 
-def parts(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page as (tag, text, in_article): a tag, or a text with an empty tag.
+def read_page(page: str) -> tuple[list[tuple[str, str, bool]], list[tuple[int, int, bool]]]:
+    """The page as (tag, text, in_article), a tag or a text with an empty tag; and its elements
+    that look like something other than an article: first and last item, and whether that is certain."""
+    items: list[tuple[str, str, bool]] = []
+    others: list[tuple[int, int, bool]] = []
+    stack: list[tuple[str, int, bool, bool]] = []
+    is_open: Counter[str] = Counter()
+    articles = at = 0
+
+    def close(name: str, first: int, other: bool, counts: bool) -> None:
+        nonlocal articles
+        is_open[name] -= 1
+        articles -= counts
+        if other:
+            others.append((first, len(items), name in NEVER))
 
-    Of an element that is not part of an article, only its own tags are given.
-    """
-    stack: list[tuple[str, bool]] = []
-    skipped = articles = at = 0
     while at < len(page):
         m = _TOKEN.search(page, at)
-        if not skipped:
-            text = page[at : m.start() if m else len(page)]
-            if text:
-                yield "", text, articles > 0
+        text = page[at : m.start() if m else len(page)]
+        if text:
+            items.append(("", text, articles > 0))
         if not m:
-            return
+            break
         at = m.end()
         name = (m[2] or "").lower()
         if not name:
             continue
-        hidden = skipped > 0
         if m[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    for closed, other in stack[depth:]:
-                        skipped -= other
-                        articles -= closed in ARTICLE
-                    del stack[depth:]
+            while is_open[name]:
+                closed = stack.pop()
+                close(*closed)
+                if closed[0] == name:
                     break
         elif name not in VOID and not m[3].endswith("/"):
-            other = _is_other(name, m[3], articles > 0)
             if name in RAW:
-                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                end = re.compile(rf"</{name}\s*+>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             else:
                 if name == "p" and stack and stack[-1][0] == "p":
-                    stack.pop()
-                stack.append((name, other))
-                skipped += other
-                articles += name in ARTICLE
-        if not (hidden and skipped):
-            yield name, "", articles > 0
+                    close(*stack.pop())
+                other = _is_other(name, m[3], articles > 0)
+                counts = name in ARTICLE and not other
+                stack.append((name, len(items) + 1, other, counts))
+                is_open[name] += 1
+                articles += counts
+        items.append((name, "", articles > 0))
+    while stack:
+        close(*stack.pop())
+    return items, others
+
+
+def _cut(items: list, ranges: Iterable[tuple[int, int]]) -> list:
+    """The items outside all ranges, which are nested or apart."""
+    kept: list = []
+    at = 0
+    for first, last in sorted(ranges, key=lambda r: (r[0], -r[1])):
+        if first >= at:
+            kept += items[at:first]
+            at = last
+    return kept + items[at:]
+
+
+def parts(page: str) -> list[tuple[str, str, bool]]:
+    """The page's items without the content of elements that aren't part of an article.
+
+    If that leaves no marked article, an element that only looks like something
+    else stays if it holds most of the words: it wraps the article.
+    """
+    items, others = read_page(page)
+    rest = _cut(items, [(first, last) for first, last, _ in others])
+    if any(inside and text.strip() for _, text, inside in rest):
+        return rest
+    certain = [(first, last) for first, last, is_certain in others if is_certain]
+    readable = set(_cut(list(range(len(items))), certain))
+    sizes = [len(text.split()) if i in readable else 0 for i, (_, text, _) in enumerate(items)]
+    before = [0, *accumulate(sizes)]
+    small = [(first, last) for first, last, _ in others if 2 * (before[last] - before[first]) <= before[-1]]
+    return _cut(items, certain + small)
 
 
 def learn_costs(pages: list[str]) -> dict[str, float]:
@@ -117,7 +158,7 @@ def learn_costs(pages: list[str]) -> dict[str, float]:
 
 def extract(page: str | None, costs: dict[str, float]) -> str:
     """The main text: blocks joined by one line break, white space within them by one space."""
-    items = list(parts(page or ""))
+    items = parts(page or "")
     best = total = 0.0
     start = first = last = 0
     for i, (tag, text, _) in enumerate(items):

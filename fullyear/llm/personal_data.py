@@ -10,7 +10,9 @@ reported from ``KEEP_SCORE`` on.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,11 +30,27 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![+0-9(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile(r"[0-9]")
 
+#: Length of an international account number by country.
+ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18,
+    "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24,
+    "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24,
+    "XK": 20,
+}
+_ACCOUNTS = {
+    size: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])")
+    for size in set(ACCOUNT_LENGTHS.values())
+}
+
 #: Words before a span that speak for its kind, in the languages of the texts.
 _FOR = {
     "iban": re.compile(r"(?i)\b(?:iban|account|konto|compte|cuenta)\b"),
@@ -104,29 +122,43 @@ def _strong(text: str) -> Iterator[Span]:
                 yield Span(*m.span(), "phone", 1.0)
 
 
+def _accounts(text: str) -> Iterator[re.Match]:
+    """International account numbers of their country's length that leave 1 when divided by 97."""
+    for start in _IBAN.finditer(text):
+        size = ACCOUNT_LENGTHS.get(start[0][:2])
+        found = size and _ACCOUNTS[size].match(text, start.start())
+        if found and mod_97(found[0].replace(" ", "")):
+            yield found
+
+
 def _weak(text: str) -> Iterator[Span]:
     if not _DIGIT.search(text):
         return
-    for kind, pattern, score in (
-        ("iban", _IBAN, 0.2),
-        ("local_phone", _LOCAL_PHONE, 0.4),
-        ("ssn", _SSN, 0.4),
+    for kind, found, score in (
+        ("iban", _accounts(text), 0.8),
+        ("local_phone", _LOCAL_PHONE.finditer(text), 0.4),
+        ("ssn", _SSN.finditer(text), 0.4),
     ):
-        for m in pattern.finditer(text):
+        for m in found:
             before = text[max(0, m.start() - CONTEXT_CHARS) : m.start()]
             own = score + 0.3 * bool(_FOR[kind].search(before)) - 0.3 * bool(_AGAINST.search(before))
-            if kind == "iban":
-                own += 0.6 if mod_97(m[0].replace(" ", "")) else -1.0
-            if own >= KEEP_SCORE:
+            if kind == "iban" or own >= KEEP_SCORE:  # a checksum of its own confirms an account number
                 yield Span(*m.span(), kind, own)
 
 
 def find_spans(text: str) -> list[Span]:
-    """All spans by start, then kind. A weak span that overlaps a strong one is dropped."""
-    strong = list(_strong(text))
-    taken = sorted((s.start, s.end) for s in strong)
-    weak = [s for s in _weak(text) if not any(a < s.end and s.start < b for a, b in taken)]
-    return sorted(strong + weak, key=lambda s: (s.start, KINDS.index(s.kind)))
+    """All spans by start, then kind. A span without a check of its own is dropped where it overlaps another."""
+    weak = list(_weak(text))
+    sure = sorted([*_strong(text), *(s for s in weak if s.kind == "iban")])
+    starts = [s.start for s in sure]
+    ends = list(accumulate((s.end for s in sure), max))
+
+    def is_free(span: Span) -> bool:
+        before = bisect_left(starts, span.end)
+        return not before or ends[before - 1] <= span.start
+
+    found = sure + [s for s in weak if s.kind != "iban" and is_free(s)]
+    return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
 _SPANS = "array<struct<start:int,end:int,kind:string,score:double>>"

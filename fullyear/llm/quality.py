@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Rows the cascade's order is estimated from; the verdict does not depend on it.
 SAMPLE_ROWS = 500
+#: The least cost that a rule counts with.
+LEAST_SECONDS = 0.005
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -104,14 +106,23 @@ def repeated_words(text_words: Column) -> Column:
     return let(text_words, count)
 
 
+def letters(text: Column) -> Column:
+    """Letters of any alphabet."""
+    return F.char_length(F.regexp_replace(text, r"\P{L}++", "")).cast("long")
+
+
+#: Each measure from the text and its words.
 MEASURES = {
-    "n_words": lambda text: F.size(words(text)).cast("long"),
-    "word_chars": word_chars,
-    "n_symbols": symbols,
-    "n_dup_lines": duplicate_lines,
-    "n_repeat_words": lambda text: repeated_words(words(text)),
-    "n_lines": lambda text: F.size(F.split(text, "\n")).cast("long"),
+    "n_words": lambda text, own: F.size(own).cast("long"),
+    "word_chars": lambda text, own: word_chars(text),
+    "n_symbols": lambda text, own: symbols(text),
+    "n_dup_lines": lambda text, own: duplicate_lines(text),
+    "n_repeat_words": lambda text, own: repeated_words(own),
+    "n_lines": lambda text, own: F.size(F.split(text, "\n")).cast("long"),
+    "n_letters": lambda text, own: letters(text),
 }
+#: Measures that every document gets in a report; the others only serve the rules.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -126,21 +137,31 @@ RULES = (
     Rule("too_few_words", lambda m: m("n_words") < 50),
     Rule("repetitive", lambda m: 100 * m("n_repeat_words") > 50 * m("n_words")),
     Rule("symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
-    Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 15 * m("n_words"))),
+    Rule("word_length", lambda m: let(m("word_chars"), lambda n: (n < 2 * m("n_words")) | (n > 15 * m("n_words")))),
     Rule("duplicate_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
+    Rule("few_letters", lambda m: 2 * m("n_letters") < m("word_chars")),
 )
 
 
 def order_rules(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """The rules by rejections per second on a sample of the documents, best first."""
+    """The rules by rejections per second on a sample of the documents, best first.
+
+    Splitting the text is common to all rules, so a rule's cost is what it takes beyond that.
+    """
     rows = docs.select("text").limit(SAMPLE_ROWS).collect()
-    sample = spark.createDataFrame(rows, "text string").coalesce(1)
+    sample = spark.createDataFrame(rows, "text string").coalesce(1).persist()
     text = F.coalesce("text", F.lit(""))
-    worth = {}
-    for rule in rules:
+
+    def run(rejects: Callable[[Callable[[str], Column]], Column]) -> tuple[int, float]:
+        query = sample.where(let(words(text), lambda own: rejects(lambda name: MEASURES[name](text, own))))
+        query.count()  # the first run also compiles the plan
         began = time.perf_counter()
-        rejected = sample.where(rule.rejects(lambda name: MEASURES[name](text))).count()
-        worth[rule.name] = rejected / (time.perf_counter() - began)
+        return query.count(), time.perf_counter() - began
+
+    _, common = run(lambda m: m("n_words") < 0)
+    found = {rule.name: run(rule.rejects) for rule in rules}
+    sample.unpersist()
+    worth = {name: rejected / max(seconds - common, LEAST_SECONDS) for name, (rejected, seconds) in found.items()}
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -156,26 +177,31 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document's measures, ``base_failed`` (too few words, or repetitive) and ``kept``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and a
-    null text has no words and fails. Every row gives one row.
+    null text has no words and fails. Every row gives one row. Measures that are
+    not reported are only taken of documents still in the race.
     """
     text = F.coalesce("text", F.lit(""))
     measured = docs.select(
         F.col("doc_id").cast("long"), text.alias("text"), words(text).alias("words")
     ).select(
-        "doc_id",
-        "text",
-        F.size("words").cast("long").alias("n_words"),
-        *(MEASURES[name](F.col("text")).alias(name) for name in MEASURES if "words" not in name),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
+        "doc_id", "text", *(MEASURES[name](F.col("text"), F.col("words")).alias(name) for name in REPORTED)
     )
     base = RULES[0].rejects(F.col) | RULES[1].rejects(F.col)
     rest = order_rules(spark, docs, RULES[2:])
-    return measured.select(
-        "doc_id", *MEASURES, base.alias("base_failed"), (~base & passes(rest, F.col)).alias("kept")
-    )
+
+    def measure(name: str) -> Column:
+        return F.col(name) if name in REPORTED else MEASURES[name](F.col("text"), None)
+
+    kept = F.when(base, F.lit(False)).otherwise(passes(rest, measure))
+    return measured.select("doc_id", *REPORTED, base.alias("base_failed"), kept.alias("kept"))
+
+
+def is_good(rules: list[Rule]) -> Column:
+    """Whether no rule rejects ``text``."""
+    text = F.coalesce("text", F.lit(""))
+    return let(words(text), lambda own: passes(rules, lambda name: MEASURES[name](text, own)))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with all their columns."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.where(passes(order_rules(spark, docs), lambda name: MEASURES[name](text)))
+    return docs.where(is_good(order_rules(spark, docs)))

@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -154,11 +155,33 @@ def test_quality_measures_equal_a_plain_count(spark, docs, no_docs, texts):
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
         repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or ""))
         assert row["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words))
         assert not (row["kept"] and row["base_failed"])
     kept = {r["doc_id"] for r in got if r["kept"]}
     assert {r["doc_id"] for r in quality.keep_good(spark, docs).collect()} == kept
     assert quality.judge(spark, no_docs).count() == 0
+    for rules in (quality.RULES, quality.RULES[::-1], quality.RULES[3:] + quality.RULES[:3]):
+        assert {r["doc_id"] for r in docs.where(quality.is_good(list(rules))).collect()} == kept
+
+
+def test_each_quality_rule_rejects_its_texts(spark):
+    good = " ".join(f"word{chr(97 + i % 26)}{i}" for i in range(90))
+    bad = {
+        "too_few_words": "only a few words",
+        "repetitive": "again and again " * 30,
+        "symbols": " ".join(f"word{i}" for i in range(80)) + "#" * 20,
+        "word_length": " ".join(f"{i}" + "x" * 30 for i in range(80)),
+        "duplicate_lines": "\n".join([f"a new line of words number {i}" for i in range(15)] + ["Same"] * 40),
+        "few_letters": " ".join(f"{i * 7919}" for i in range(100, 200)),
+    }
+    found = {}
+    for rule in quality.RULES:
+        docs = spark.createDataFrame([(0, bad[rule.name]), (1, good)], "doc_id long, text string")
+        found[rule.name] = [r["doc_id"] for r in docs.where(quality.is_good([rule])).collect()]
+    assert found == {rule.name: [1] for rule in quality.RULES}
 
 
 def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, texts):
@@ -234,6 +257,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert [s.kind for s in personal_data.find_spans("IBAN GB82 WEST 1234 5698 7654 32")] == ["iban"]
     assert not personal_data.find_spans("IBAN GB83 WEST 1234 5698 7654 32")
     assert [s.kind for s in personal_data.find_spans("call 555-010-9999")] == ["local_phone"]
+    # An account number ends at its country's length, whatever follows, and stays beside a card.
+    followed = personal_data.find_spans("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX GB82WEST12345698765432 7")
+    assert [(s.kind, s.start, s.end) for s in followed if s.kind == "iban"] == [("iban", 5, 32), ("iban", 49, 71)]
+    digits = next(f"{n:018d}" for n in range(10**17, 10**17 + 10**5) if personal_data.luhn(f"{n:018d}"))
+    check = next(c for c in range(10, 99) if personal_data.mod_97(f"DE{c}{digits}"))
+    both = personal_data.find_spans(f"DE{check}{digits}")
+    assert "iban" in [s.kind for s in both]
+    many = personal_data.find_spans("4111111111111111, 555-010-9999, " * 20_000)
+    assert len(many) == 20_000
     assert not personal_data.find_spans("order 555-010-9999, " + "a" * 100_000 + " @ b@ @c.d")
     docs = spark.createDataFrame([(1, text, 5), (2, None, None), (3, "", 0)], "doc_id long, text string, n_chars int")
     rows = by_id(personal_data.mask_personal_data(docs))
@@ -256,6 +288,28 @@ def test_main_text_leaves_out_everything_else(spark):
     assert got[2] == got[3] == got[4] == ""
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<div class="content no-sidebar"><article>{}</article></div>',
+        "<form><main>{}</main></form>",
+    ],
+)
+def test_wrappers_of_the_article_keep_their_text(wrapper):
+    costs = main_text.learn_costs([PAGE])
+    body = "<p>" + "Some words of an article. " * 10 + "</p><div class=promo>Buy now</div><p>" + "And its end. " * 9 + "</p>"
+    page = f"<body><nav><a>Home</a></nav>{wrapper.format(body)}<div class=comments><article>No!</article></div></body>"
+    assert main_text.extract(page, costs) == ("Some words of an article. " * 10).strip() + "\n" + ("And its end. " * 9).strip()
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!x", '<a "', "</script ", "<b>", "</i><b>"])
+def test_broken_pages_take_linear_time(part):
+    began = time.process_time()
+    main_text.extract(part * (1_000_000 // len(part)), {})
+    assert time.process_time() - began < 30
+
+
 def test_segmentations_are_the_best_of_all(tokenizer_dir):
     pieces = segmentation.Pieces(
         [(i, p, -float(i + 1) ** 0.5) for i, p in enumerate(["▁", "a", "b", "ab", "▁a", "ba", "▁ab", "aba"])],
