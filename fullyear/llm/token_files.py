@@ -139,7 +139,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, definition: str, end_id: int)
         for batch in batches:
             ids = [
                 np.append(found.astype(end.dtype), end).tobytes()
-                for found in encode(batch.column(1), shared.value, remember=True)
+                for found in encode(batch.column(1), shared.value)
             ]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
