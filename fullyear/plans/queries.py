@@ -24,6 +24,7 @@ from fullyear.plans import batch, incremental
 from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
 from fullyear.streaming import ingest as ingest_stream
+from fullyear.streaming import overdue
 
 # Moments used by the point-in-time reports: the fact as it stood in mid-2023,
 # and the turn of the year after which late deliveries are merged in.
@@ -689,6 +690,37 @@ def annual_estimates_stream(
 ANNUAL_ESTIMATES_STREAM_SQL = ANNUAL_ESTIMATES_SQL
 
 
+def overdue_outlets(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT, files_per_batch: int = 16
+) -> DataFrame:
+    """The overdue report after the delivery history went through the stream, with a stop in between."""
+    tables, root = _tables(spark, tables_dir), TableStore.new_run(spark, "overdue-stream").root
+    report = overdue.OverdueReport(spark, f"{root}/report", cfg)
+
+    def run() -> StreamingQuery:
+        arrivals = ingest_stream.read_arrivals(spark, f"{root}/arrivals", files_per_batch)
+        return overdue.start_overdue_stream(arrivals, tables, report, f"{root}/checkpoint")
+
+    ingest_stream.replay_deliveries(tables.files, f"{root}/arrivals", run)
+    return report.current()
+
+
+OVERDUE_OUTLETS_SQL = f"""
+WITH files AS (SELECT s.*, f.delivered_at FROM ({manifest.SELECTED_FILES_SQL}) s JOIN extract_files f USING (file_path)),
+periods AS (SELECT year, month, min(delivered_at) + INTERVAL 336 HOUR AS deadline
+            FROM files WHERE month <= 12 GROUP BY year, month
+            HAVING min(delivered_at) + INTERVAL 336 HOUR < (SELECT max(delivered_at) FROM extract_files)),
+seen AS (SELECT DISTINCT f.year, f.month, f.delivered_at, r.outlet_id
+         FROM extract_rows r JOIN files f USING (file_path) WHERE r.outlet_id IS NOT NULL)
+SELECT p.year, p.month, o.outlet_id, p.deadline,
+       (SELECT min(s.delivered_at) FROM seen s
+        WHERE s.outlet_id = o.outlet_id AND s.year = p.year AND s.month = p.month) AS arrived_at
+FROM periods p JOIN (SELECT outlet_id, min(delivered_at) AS known FROM seen GROUP BY outlet_id) o ON o.known <= p.deadline
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.outlet_id = o.outlet_id AND s.year = p.year AND s.month = p.month
+                  AND s.delivered_at <= p.deadline)
+"""
+
+
 def estimate_revisions(
     spark: SparkSession,
     tables_dir: str,

@@ -35,6 +35,7 @@ ON_DIRTY_TABLES = (
     "completed_year",
     "product_annual_estimates",
     "estimate_backtest",
+    "overdue_outlets",
 )
 
 
