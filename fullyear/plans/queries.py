@@ -12,6 +12,7 @@ compare the two.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fullyear.config import DEFAULT, EstimateConfig
-from fullyear.operators import coverage, estimate, ingest, manifest, products, reports, seasonality
+from fullyear.operators import coverage, estimate, ingest, manifest, products, reports, seasonality, similar
 from fullyear.plans import batch, incremental
 from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
@@ -542,6 +543,17 @@ def profile_influence(
     return reports.profile_influence(_fact(spark, tables_dir, cfg), cfg)
 
 
+def similar_outlet_estimates(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT, years: tuple[str, ...] = YEARS
+) -> DataFrame:
+    store = TableStore.new_run(spark, "similar-outlets")
+    tables = _tables(spark, tables_dir)
+    tables = replace(tables, files=manifest.files_of_years(tables.files, years))
+    fact = batch.build_monthly_fact(tables, store, cfg)
+    mixes = store.write(similar.mixes(ingest.product_sales(tables, cfg)), "mixes")
+    return similar.similar_outlet_estimates(fact, mixes, cfg)
+
+
 def late_line_impact(
     spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:
