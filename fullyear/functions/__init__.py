@@ -9,6 +9,7 @@ from fullyear.functions.columns import (
     scaled_ratio,
     sorted_concat,
     source_kept,
+    steady_sum,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "scaled_ratio",
     "sorted_concat",
     "source_kept",
+    "steady_sum",
 ]

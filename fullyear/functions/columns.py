@@ -66,3 +66,11 @@ def scaled_ratio(numerator: Column, denominator: Column, scale: float) -> Column
 def sorted_concat(values: Column) -> Column:
     """Aggregate: the values sorted ascending as text and joined without separator."""
     return F.array_join(F.sort_array(F.collect_list(values)), "")
+
+
+def steady_sum(value: Column) -> Column:
+    """Sum of doubles, for an aggregate or a window, that doesn't depend on the order of the rows.
+
+    It adds decimals of 18 places, so a repeated run gives the same double again.
+    """
+    return F.sum(value.cast("decimal(38,18)"))

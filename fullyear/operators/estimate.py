@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
-from fullyear.functions import scaled_ratio, sorted_concat
+from fullyear.functions import scaled_ratio, sorted_concat, steady_sum
 from fullyear.operators.coverage import outlet_months_over_window
 from fullyear.operators.seasonality import PROFILE_KEYS, SERIES
 
@@ -69,7 +69,7 @@ def summarize_series(indexed: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataF
         F.sum("units").cast("bigint").alias("units_observed"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue_observed"),
         *[
-            F.coalesce(F.sum(_index(m)), F.lit(0.0)).alias(f"{m}_weight")
+            F.coalesce(steady_sum(F.col(_index(m))).cast("double"), F.lit(0.0)).alias(f"{m}_weight")
             for m in cfg.measures
         ],
         F.max("outlet_months").alias("outlet_months"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
-from fullyear.functions import scaled_ratio
+from fullyear.functions import scaled_ratio, steady_sum
 from fullyear.operators.median import exact_ranks
 
 SERIES = ("outlet_id", "product_group")
@@ -144,7 +144,7 @@ def normalize(months: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     return months.withColumns(
         {
             _index(m): scaled_ratio(
-                F.col(_median(m)), F.sum(_median(m)).over(group), cfg.periods
+                F.col(_median(m)), steady_sum(F.col(_median(m))).over(group), cfg.periods
             )
             for m in cfg.measures
         }
