@@ -31,6 +31,7 @@ from fullyear.operators.products import (
     code_key_sql,
     join_on_code,
     match_keys,
+    matches_per_key,
     product_groups,
     product_matches,
 )
@@ -102,6 +103,12 @@ def file_monthly_rollup(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) ->
     return rollup_files(tables, selected_files(tables.files, cfg), cfg)
 
 
+def file_totals(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """Sales per selected file, over all outlets and product groups."""
+    lines = kept(lines_of(tables.rows, selected_files(tables.files, cfg), cfg), cfg)
+    return weighted_rollup(join_on_code(lines, product_matches(tables.master, cfg), "inner"), ("file_path",))
+
+
 def product_sales(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Sales per outlet, product group and product code, over all periods."""
     lines = kept(lines_of(tables.rows, selected_files(tables.files, cfg), cfg), cfg)
@@ -111,37 +118,62 @@ def product_sales(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataF
     )
 
 
-def ingest_audit(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
-    """Per selected file: lines read, kept by the source filter, removed, and joined.
+def line_counts(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """The selected lines summed so far that both the audit and the monthly fact can be made from them.
 
-    A line matching two master rows counts twice in ``n_joined``. Lines are
-    never multiplied: each carries its match count from the pre-counted key
-    table. Files without lines appear with zero counts.
+    One row per file, outlet (null for lines that the source filter removes) and
+    ``matches``: the product groups that the lines count for, each with how
+    often, null for none. Lines are never multiplied.
     """
-    files = selected_files(tables.files, cfg)
-    lines = lines_of(tables.rows, files, cfg).select("file_path", "product_code", "source")
-    with_matches = join_on_code(lines, match_keys(tables.master, cfg), "left")
+    lines = lines_of(tables.rows, selected_files(tables.files, cfg), cfg)
+    joined = join_on_code(lines, matches_per_key(tables.master, cfg), "left")
     is_kept = source_kept(F.col("source"), cfg)
-    counts = with_matches.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_read"),
-        F.count_if(is_kept).alias("n_source"),
-        F.sum(F.when(is_kept, F.coalesce("n_match", F.lit(0))).otherwise(0)).alias(
-            "n_joined"
-        ),
+    return joined.groupBy(
+        "file_path", "year", "month", is_kept.alias("kept"), F.when(is_kept, F.col("outlet_id")).alias("outlet_id"), "matches"
+    ).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     )
-    zero = F.lit(0).cast("bigint")
+
+
+def fact_from_counts(counts: DataFrame) -> DataFrame:
+    """The monthly fact from ``line_counts``."""
+    found = counts.where("kept and outlet_id is not null and matches is not null")
+    k = F.col("n_match")
     return (
-        files.join(counts, "file_path", "left")
-        .select(
-            "file_path",
-            "year",
-            "month",
-            F.coalesce("n_read", zero).cast("bigint").alias("n_read"),
-            F.coalesce("n_source", zero).cast("bigint").alias("n_source"),
-            F.coalesce("n_joined", zero).cast("bigint").alias("n_joined"),
+        found.select("outlet_id", "year", "month", "n_lines", "units", "revenue", F.inline("matches"))
+        .groupBy(*FACT_KEYS)
+        .agg(
+            F.sum(F.col("n_lines") * k).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum(F.col("units") * k), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum(F.col("revenue") * k), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
         )
-        .withColumn("n_removed", F.col("n_read") - F.col("n_source"))
-        .select("file_path", "year", "month", "n_read", "n_source", "n_removed", "n_joined")
+    )
+
+
+def audit_from_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per selected file: lines read, kept by the source filter, removed, and joined.
+
+    A line matching two master rows counts twice in ``n_joined``. Files without
+    lines appear with zero counts.
+    """
+    times = F.aggregate("matches", F.lit(0).cast("bigint"), lambda total, m: total + m["n_match"])
+    sums = counts.groupBy("file_path").agg(
+        F.sum("n_lines").alias("n_read"),
+        F.sum(F.when(F.col("kept"), F.col("n_lines"))).alias("n_source"),
+        F.sum(F.when(F.col("kept"), F.col("n_lines") * times)).alias("n_joined"),
+    )
+    zero = F.lit(0).cast("bigint")
+    read, source, joined = (F.coalesce(c, zero) for c in ("n_read", "n_source", "n_joined"))
+    return files.join(sums, "file_path", "left").select(
+        "file_path",
+        "year",
+        "month",
+        read.alias("n_read"),
+        source.alias("n_source"),
+        (read - source).alias("n_removed"),
+        joined.alias("n_joined"),
     )
 
 

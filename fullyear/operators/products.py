@@ -80,6 +80,16 @@ def match_keys(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     return broadcast_if_bounded(keys, kept, cfg.broadcast_rows)
 
 
+def matches_per_key(master: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """code_key and ``matches``: the product groups of the key, each with its ``n_match``."""
+    kept = product_groups(master, cfg)
+    counts = kept.groupBy("code_key", "product_group").agg(F.count(F.lit(1)).alias("n_match"))
+    keys = counts.groupBy("code_key").agg(
+        F.sort_array(F.collect_list(F.struct("product_group", "n_match"))).alias("matches")
+    )
+    return broadcast_if_bounded(keys, kept, cfg.broadcast_rows)
+
+
 def join_on_code(lines: DataFrame, dim: DataFrame, how: str) -> DataFrame:
     """Join lines to a table keyed by ``code_key``, null matching null.
 

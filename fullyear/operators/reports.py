@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.functions import scaled_ratio
-from fullyear.operators.ingest import file_monthly_rollup
+from fullyear.operators.ingest import file_totals
 from fullyear.operators.manifest import manifest
 from fullyear.operators.median import exact_ranks, middle, values_around
 from fullyear.operators.seasonality import (
@@ -41,9 +41,7 @@ def late_line_impact(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> Da
     in_time = F.col("delivered_at") <= earliest + F.expr(f"interval {24 * FIRST_EXTRACT_DAYS} hours")
     files = manifest(tables.files, cfg).where("selected")
     files = files.select("file_path", "year", "month", F.coalesce(~is_second & in_time, F.lit(False)).alias("first"))
-    rollup = file_monthly_rollup(tables, cfg).groupBy("file_path").agg(
-        *[F.sum(m).alias(m) for m in cfg.measures]
-    )
+    rollup = file_totals(tables, cfg)
     kinds = {"units": "bigint", "revenue": "decimal(28,2)"}
     sums = [
         F.coalesce(F.sum(F.when(own, F.col(m))), F.lit(0)).cast(kinds[m]).alias(f"{m}_{name}")
@@ -63,6 +61,31 @@ def late_line_impact(tables: ExtractTables, cfg: EstimateConfig = DEFAULT) -> Da
     return totals.select("year", "month", *columns)
 
 
+def unusual_months(indexed: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
+    """Each monthly figure beside what the outlet's own level and the season let expect, with a score.
+
+    ``indexed`` is ``indexed_sales``. A figure divided by its seasonal index is
+    comparable over the year. The series' level is the median of these values
+    and its spread the median distance from the level; the score is a value's
+    distance in spreads, far below 0 for a month delivered in part and far above
+    for one delivered twice. Rows without an index, or with index 0, have
+    neither expectation nor score; a series without spread has no scores.
+    """
+    series = Window.partitionBy(*SERIES)
+    out = indexed
+    for m in cfg.measures:
+        value, level = F.col(f"_{m}"), F.col(f"_{m}_level")
+        out = (
+            out.withColumn(f"_{m}", _share(F.col(m), F.col(f"{m}_index")))
+            .withColumn(f"_{m}_level", F.median(value).over(series))
+            .withColumn(f"_{m}_spread", F.median(F.abs(value - level)).over(series))
+            .withColumn(f"{m}_expected", F.when(value.isNotNull(), level * F.col(f"{m}_index")))
+            .withColumn(f"{m}_score", _share(value - level, F.col(f"_{m}_spread")))
+        )
+    added = [f"{m}_{part}" for part in ("expected", "score") for m in cfg.measures]
+    return out.select(*SERIES, "year", "month", *cfg.measures, *added)
+
+
 def outlet_group_share(estimates: DataFrame, cfg: EstimateConfig = DEFAULT) -> DataFrame:
     """Each product group's share in its outlet's annual estimate, beside the group's median share."""
     outlet = Window.partitionBy("outlet_id")

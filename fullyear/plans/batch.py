@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from fullyear.config import DEFAULT, EstimateConfig
 from fullyear.operators.estimate import annual_estimates
-from fullyear.operators.ingest import extract_row_quarantine, ingest_audit, monthly_fact
+from fullyear.operators.ingest import (
+    audit_from_counts,
+    extract_row_quarantine,
+    fact_from_counts,
+    line_counts,
+    monthly_fact,
+)
 from fullyear.operators.manifest import files_of_years, selected_files
 from fullyear.operators.seasonality import SERIES, profile_sum_errors, seasonal_profile
 from fullyear.sources.files import (
@@ -63,11 +69,21 @@ def build_profile(
     return profile
 
 
-def build_ingest_audit(
-    tables: ExtractTables, store: TableStore, cfg: EstimateConfig = DEFAULT
-) -> DataFrame:
-    """Write the per-file ingest audit next to the monthly fact."""
-    return store.write(ingest_audit(tables, cfg), "ingest_audit")
+def build_audit_and_fact(
+    tables: ExtractTables,
+    store: TableStore,
+    cfg: EstimateConfig = DEFAULT,
+    years: tuple[str, ...] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Write the per-file ingest audit and the monthly fact, reading the lines once.
+
+    The audit covers all files; with ``years`` the fact keeps only those.
+    """
+    counts = store.write(line_counts(tables, cfg), "line_counts")
+    audit = store.write(audit_from_counts(selected_files(tables.files, cfg), counts), "ingest_audit")
+    if years is not None:
+        counts = counts.where(F.col("year").isin(*years))
+    return audit, store.write(fact_from_counts(counts), "monthly_fact")
 
 
 def build_quarantine(
@@ -143,8 +159,7 @@ def run_on_tables(
         if output_dir
         else TableStore.new_run(spark, "annual-estimate-run")
     )
-    build_ingest_audit(tables, store, cfg)
-    fact = build_monthly_fact(tables, store, cfg, years)
+    _, fact = build_audit_and_fact(tables, store, cfg, years)
     profile = build_profile(fact, store, cfg)
     return build_estimates(fact, profile, store, cfg)
 

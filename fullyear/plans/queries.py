@@ -19,7 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fullyear.config import DEFAULT, EstimateConfig
-from fullyear.operators import coverage, estimate, ingest, manifest, products, reports, seasonality, similar
+from fullyear.operators import (
+    assortment,
+    coverage,
+    estimate,
+    ingest,
+    manifest,
+    products,
+    reports,
+    seasonality,
+    segments,
+    similar,
+)
 from fullyear.plans import batch, incremental
 from fullyear.sources.store import TableStore
 from fullyear.sources.tables import ExtractTables, read_tables
@@ -180,9 +191,7 @@ def ingest_audit(
     spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:
     store = TableStore.new_run(spark, "ingest-audit")
-    t = _tables(spark, tables_dir)
-    audit = batch.build_ingest_audit(t, store, cfg)
-    batch.build_monthly_fact(t, store, cfg)
+    audit, _ = batch.build_audit_and_fact(_tables(spark, tables_dir), store, cfg)
     return audit
 
 
@@ -471,6 +480,11 @@ def product_annual_estimates(
     return estimate.product_annual_estimates(ingest.product_sales(_tables(spark, tables_dir), cfg), summary, cfg)
 
 
+JOINED_LINES_SQL = f"""
+SELECT l.outlet_id, l.line_key AS code_key, p.product_group, l.units, l.revenue
+FROM ({ingest.KEPT_LINES_SQL}) l
+JOIN ({PRODUCT_GROUPS_SQL}) p ON l.line_key IS NOT DISTINCT FROM p.code_key
+"""
 PRODUCT_ANNUAL_ESTIMATES_SQL = with_views(
     """
 SELECT l.code_key, l.product_group, count(DISTINCT l.outlet_id)::BIGINT AS n_outlets,
@@ -481,11 +495,7 @@ SELECT l.code_key, l.product_group, count(DISTINCT l.outlet_id)::BIGINT AS n_out
 FROM joined l JOIN summary s USING (outlet_id, product_group)
 WHERE s.outlet_months >= 10 GROUP BY l.code_key, l.product_group
 """,
-    joined=f"""
-SELECT l.outlet_id, l.line_key AS code_key, p.product_group, l.units, l.revenue
-FROM ({ingest.KEPT_LINES_SQL}) l
-JOIN ({PRODUCT_GROUPS_SQL}) p ON l.line_key IS NOT DISTINCT FROM p.code_key
-""",
+    joined=JOINED_LINES_SQL,
     **_PROFILE_VIEWS,
     summary=estimate.SERIES_SUMMARY_SQL,
 )
@@ -553,6 +563,67 @@ def similar_outlet_estimates(
     return similar.similar_outlet_estimates(fact, mixes, cfg)
 
 
+def unusual_months(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    return reports.unusual_months(indexed_sales(spark, tables_dir, cfg), cfg)
+
+
+UNUSUAL_MONTHS_SQL = with_views(
+    """
+WITH v AS (SELECT *, units::DOUBLE / nullif(units_index, 0) AS u, revenue::DOUBLE / nullif(revenue_index, 0) AS r
+           FROM indexed),
+l AS (SELECT outlet_id, product_group, median(u) AS ul, median(r) AS rl FROM v GROUP BY ALL),
+s AS (SELECT outlet_id, product_group, median(abs(u - ul)) AS us, median(abs(r - rl)) AS rs
+      FROM v JOIN l USING (outlet_id, product_group) GROUP BY ALL)
+SELECT outlet_id, product_group, year, month, units, revenue,
+       CASE WHEN u IS NOT NULL THEN ul * units_index END AS units_expected,
+       CASE WHEN r IS NOT NULL THEN rl * revenue_index END AS revenue_expected,
+       (u - ul) / nullif(us, 0) AS units_score, (r - rl) / nullif(rs, 0) AS revenue_score
+FROM v JOIN l USING (outlet_id, product_group) JOIN s USING (outlet_id, product_group)
+""",
+    **_PROFILE_VIEWS,
+    indexed=estimate.INDEXED_SALES_SQL,
+)
+
+
+def assortment_gaps(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
+) -> DataFrame:
+    store = TableStore.new_run(spark, "assortment-gaps")
+    summary = store.write(series_summary(spark, tables_dir, cfg), "series_summary")
+    sales = store.write(ingest.product_sales(_tables(spark, tables_dir), cfg), "product_sales")
+    sold = store.write(estimate.product_annual_estimates(sales, summary, cfg), "products")
+    return assortment.assortment_gaps(estimate.annualize(summary, cfg), sales, sold, store, cfg)
+
+
+ASSORTMENT_GAPS_SQL = with_views(
+    """
+WITH gaps AS (
+  SELECT e.outlet_id, e.product_group, p.code_key, p.n_outlets, e.revenue_annual * p.revenue_annual / nullif(t.total, 0) AS x,
+         row_number() OVER (PARTITION BY e.outlet_id, e.product_group
+                            ORDER BY p.n_outlets DESC, p.revenue_observed DESC, p.code_key)::INT AS rank
+  FROM estimates e JOIN products p USING (product_group)
+  JOIN (SELECT product_group, sum(revenue_annual) AS total FROM products GROUP BY ALL) t USING (product_group)
+  WHERE e.revenue_annual IS NOT NULL AND p.code_key IS NOT NULL
+    AND (e.outlet_id, e.product_group, p.code_key) NOT IN (
+      SELECT (outlet_id, product_group, code_key) FROM joined WHERE code_key IS NOT NULL))
+SELECT outlet_id, product_group, rank, code_key, n_outlets, x AS revenue_expected FROM gaps WHERE rank <= 20
+""",
+    joined=JOINED_LINES_SQL,
+    products=PRODUCT_ANNUAL_ESTIMATES_SQL,
+    estimates=ANNUAL_ESTIMATES_SQL,
+)
+
+
+def seasonal_segments(
+    spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT, years: tuple[str, ...] = YEARS
+) -> DataFrame:
+    store = TableStore.new_run(spark, "seasonal-segments")
+    fact = batch.build_monthly_fact(_tables(spark, tables_dir), store, cfg, years)
+    return segments.seasonal_segments(fact, store, cfg)
+
+
 def late_line_impact(
     spark: SparkSession, tables_dir: str, cfg: EstimateConfig = DEFAULT
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -109,6 +110,30 @@ def test_corrections_replace_and_remove_figures(spark):
     assert incremental.changed_figures(stored, again).isEmpty()
 
 
+def test_a_new_master_moves_figures_between_groups(spark, small_dir):
+    tables = read_tables(spark, small_dir)
+    code = F.col("product_code")
+    # Made-up changes: some E become G, which is the same group, and some X become E or C.
+    ending = F.substring(code, -1, 1)
+    changed = (
+        F.when((F.col("product_class") == "E") & (ending < "5"), "G")
+        .when((F.col("product_class") == "X") & (ending == "3"), "E")
+        .when((F.col("product_class") == "X") & (ending == "4"), "C")
+        .otherwise(F.col("product_class"))
+    )
+    new = replace(tables, master=tables.master.withColumn("product_class", changed))
+    root = tempfile.mkdtemp(prefix="fullyear-master-")
+    changes = incremental.master_reclassification(spark, tables, new.master, root)
+    assert same_rows(changes, incremental.changed_figures(ingest.monthly_fact(tables), ingest.monthly_fact(new)))
+    assert not changes.where("n_rows_before is null").isEmpty() or not changes.where("n_rows_after is null").isEmpty()
+    fact = incremental.StoredFact(spark, f"{root}/fact")
+    assert same_rows(fact.reclassify(new), ingest.monthly_fact(new))
+    assert spark.read.parquet(f"{root}/fact/touched_files").isEmpty()
+    within = replace(new, master=new.master.replace({"G": "E"}, subset="product_class"))
+    assert same_rows(fact.reclassify(within), ingest.monthly_fact(new))
+    assert spark.read.parquet(f"{root}/fact/touched_files").isEmpty()
+
+
 def test_profile_check_rejects_a_bad_profile(spark):
     bad = spark.createDataFrame(
         [("E", 1, 6.0, 6.0), ("E", 2, 5.0, 6.0)],

@@ -36,11 +36,14 @@ ON_DIRTY_TABLES = (
     "product_annual_estimates",
     "estimate_backtest",
     "overdue_outlets",
+    "unusual_months",
+    "assortment_gaps",
+    "annual_estimate_run",
 )
 
 
 def test_every_query_has_a_function():
-    assert len(WITH_SQL) >= 39
+    assert len(WITH_SQL) >= 41
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
