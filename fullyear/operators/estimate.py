@@ -136,9 +136,9 @@ def annual_estimates_legacy(
         F.sum(k * F.col("_units")).cast("bigint").alias("units_observed"),
         F.sum(k * F.col("_revenue")).cast("decimal(28,2)").alias("revenue_observed"),
         *[
-            F.coalesce(F.sum((k * k).cast("double") * F.col(_index(m))), F.lit(0.0)).alias(
-                f"{m}_weight"
-            )
+            F.coalesce(
+                steady_sum((k * k).cast("double") * F.col(_index(m))).cast("double"), F.lit(0.0)
+            ).alias(f"{m}_weight")
             for m in cfg.measures
         ],
         F.max("outlet_months").alias("outlet_months"),
