@@ -9,7 +9,7 @@ writes the same partitions again, so stops and restarts change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,26 +34,22 @@ def overdue_outlets(
     delivered_at, outlet_id), and one without an outlet for each file. Periods
     after the last month of the year aren't reported.
     """
-    first = Window.partitionBy("year", "month")
-    deadline = F.min("delivered_at").over(first) + F.expr(f"interval {24 * grace_days} hours")
-    rows = seen.withColumn("deadline", deadline)
+    deadline = F.min("delivered_at") + F.expr(f"interval {24 * grace_days} hours")
     periods = (
-        rows.where(F.col("month") <= cfg.periods)
-        .select("year", "month", "deadline")
-        .distinct()
+        seen.where(F.col("month") <= cfg.periods)
+        .groupBy("year", "month")
+        .agg(deadline.alias("deadline"))
         .join(F.broadcast(latest), F.col("deadline") < F.col("latest"))
         .drop("latest")
     )
     # One row per outlet, however many files hold it; periods are few.
-    known = seen.where("outlet_id is not null").groupBy("outlet_id").agg(F.min("delivered_at").alias("_known_at"))
+    found = seen.where("outlet_id is not null")
+    known = found.groupBy("outlet_id").agg(F.min("delivered_at").alias("_known_at"))
     expected = known.join(F.broadcast(periods), F.col("_known_at") <= F.col("deadline")).drop("_known_at")
-    in_time = F.min("delivered_at") <= F.min("deadline")
-    delivered = rows.where("outlet_id is not null").groupBy("year", "month", "outlet_id").agg(
-        F.min("delivered_at").alias("arrived_at"), in_time.alias("_in_time")
-    )
+    delivered = found.groupBy("year", "month", "outlet_id").agg(F.min("delivered_at").alias("arrived_at"))
     return (
         expected.join(delivered, ["year", "month", "outlet_id"], "left")
-        .where(~F.coalesce("_in_time", F.lit(False)))
+        .where("arrived_at is null or arrived_at > deadline")
         .select(*REPORT_COLUMNS)
     )
 
@@ -68,6 +64,7 @@ class OverdueReport:
 
     def take(self, tables: ExtractTables, listing: DataFrame) -> None:
         """Take in newly listed files and write the report anew."""
+        listing = listing.persist()
         files = selected_files(listing, self.cfg)
         outlets = lines_of(tables.rows, files, self.cfg).where("outlet_id is not null").select("file_path", "outlet_id").distinct()
         marks = files.select("file_path", F.lit(None).cast("bigint").alias("outlet_id"))
@@ -83,6 +80,7 @@ class OverdueReport:
         # Every listed file moves the clock, selected or not.
         clock = listing.select(F.max("delivered_at").alias("latest"))
         clock.write.mode("append").parquet(self.store.path("clock"))
+        listing.unpersist()
         seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self.store.path("seen"))
         latest = self.spark.read.schema("latest timestamp").parquet(self.store.path("clock")).agg(F.max("latest").alias("latest"))
         self.store.write(overdue_outlets(seen, latest, self.cfg), "overdue")
