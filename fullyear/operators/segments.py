@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -34,7 +36,9 @@ def _divided(shapes: DataFrame) -> DataFrame:
     points = shapes.withColumn("_point", array_to_vector("shape")).persist()
     # The row solver also takes groups with fewer different shapes than segments.
     means = KMeans(k=SEGMENTS, featuresCol="_point", predictionCol="segment", maxIter=100, tol=1e-6, solver="row")
-    models = [means.setSeed(seed).fit(points) for seed in range(1, STARTS + 1)]
+    # Each start is a long row of short jobs, so all starts run side by side.
+    with ThreadPoolExecutor(STARTS) as pool:
+        models = list(pool.map(lambda seed: means.fit(points, {means.seed: seed}), range(1, STARTS + 1)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     points.unpersist()
     return best.transform(points).select(*shapes.columns, (F.col("segment") + 1).alias("segment"))

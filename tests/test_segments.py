@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from decimal import Decimal
 
 import numpy as np
@@ -63,6 +64,20 @@ def test_segments_of_few_series(spark):
     assert segments.seasonal_segments(fact.limit(0), new_store(spark)).isEmpty()
 
 
+def test_starts_run_side_by_side(spark, monkeypatch):
+    """Each start waits until all of them have begun."""
+    begun, fit = threading.Barrier(segments.STARTS, timeout=60), segments.KMeans.fit
+
+    def fit_together(self, *args):
+        begun.wait()
+        return fit(self, *args)
+
+    monkeypatch.setattr(segments.KMeans, "fit", fit_together)
+    rows = [(o, m, (o * m) % 5 + 1) for o in range(1, 9) for m in range(1, 13)]
+    fact = spark.createDataFrame([(o, "E", "23", m, 1, u, Decimal(u)) for o, m, u in rows], FACT)
+    assert segments.seasonal_segments(fact, new_store(spark)).count() == 8
+
+
 def test_places_go_on_from_range_to_range(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
