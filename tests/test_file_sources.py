@@ -196,3 +196,13 @@ def test_batch_run_on_the_folder_equals_the_run_on_tables(spark, delivery, small
 
     assert rounded(on_folder).exceptAll(rounded(on_tables)).count() == 0
     assert rounded(on_tables).exceptAll(rounded(on_folder)).count() == 0
+
+
+def test_each_text_is_converted_once(delivery, spark):
+    """A line's numbers are parsed once each, and its file's path isn't decoded for every line."""
+    tables, root = delivery
+    paths = [f"area/{r.file_path}" for r in selected_files(tables.files).collect()]
+    lines = read_extract_lines(spark, root, paths)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as decimal(38,6))") == sum(kind in ("int", "bigint") for _, kind in lines.dtypes)
+    assert "url_decode" not in plan.lower() and "UrlCodec" not in plan
