@@ -333,6 +333,33 @@ def test_segmentations_are_the_best_of_all(tokenizer_dir):
         assert all(pieces.decode(ids) == text for _, ids in found)
 
 
+def test_words_searched_together_are_segmented_as_alone(tokenizer_dir):
+    pieces = segmentation.Pieces.load(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    rng = random.Random(3)
+    parts = ["tion", "er", "th", "ing", "x", "é", "ß", "\n", "日本", "🙂", "\x07", ".", "##", "aaa"]
+    words = sorted({"▁" + "".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(400)} | {"▁", "▁▁▁", "▁" + "no" * 40})
+    for n in (1, 3, 5):
+        found = pieces.segment_all(words, n)
+        assert found.spelled.all()
+        for i, word in enumerate(words):
+            alone = pieces.segment(word, n)
+            assert [s for s in found.scores[i] if np.isfinite(s)] == [s for s, _ in alone]
+            assert [tuple(found.ids(i, k).tolist()) for k in range(len(alone))] == [ids for _, ids in alone]
+
+
+def test_new_words_are_segmented_fast(tokenizer_dir):
+    pieces = segmentation.Pieces.load(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    rng = random.Random(4)
+    parts = ["tion", "er", "th", "ing", "en", "he", "st", "and", "ou", "ly", "ble", "re"]
+    words = ["▁" + "".join(rng.sample(parts, 5)) for _ in range(20_000)]
+    began = time.process_time()
+    for word in words[:2000]:
+        pieces.segment(word, 3)
+    alone, began = 10 * (time.process_time() - began), time.process_time()
+    pieces.segment_all(words, 3)
+    assert time.process_time() - began < alone / 2
+
+
 def test_segmentations_decode_to_their_texts(spark, docs, no_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     assert segmentation.best_segmentations(spark, docs, path).where("not exact").count() == 0
