@@ -32,7 +32,8 @@ def whole_tokens(definition: str) -> frozenset[str]:
 
 def count_tokens(texts: pa.Array, definition: str, whole: frozenset[str]) -> np.ndarray:
     """Tokens of each text; a null text has none."""
-    bounds, numbers, chunks = cut(pc.fill_null(texts, ""), chunk_kind(definition))
+    bounds, numbers, distinct = cut(pc.fill_null(texts, ""), chunk_kind(definition))
+    chunks = distinct.to_pylist()
     counts = np.ones(len(chunks), dtype=np.int64)
     rest = [i for i, chunk in enumerate(chunks) if chunk not in whole]
     merged = encode_chunks(load_tokenizer(definition), [chunks[i] for i in rest])

@@ -5,6 +5,10 @@ no token spans the place between a word and the space after it. A batch of
 texts is cut there, its distinct chunks are encoded, and the ids are put
 together again; the result equals encoding every text in one go. Texts with
 runs of white space, and tokenizers of any other kind, are encoded whole.
+
+Most of a tokenizer's time for a short chunk is spent around it. Chunks that
+keep their space are therefore encoded many in one string, and told apart by
+the tokens that begin with a space.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +24,12 @@ import pyarrow.compute as pc
 
 #: Chunks given to the tokenizer at a time; its results take far more memory than ids.
 CHUNKS_AT_ONCE = 20_000
+#: Chunks encoded as one string.
+CHUNKS_JOINED = 400
+
+_WHITE = r"\s\x1c-\x1f\x{85}\p{Z}"
+#: A word with the space before it, and no white space at its end.
+_SPACED_WORD = rf"\A [^{_WHITE}](?:[^ ]*[^{_WHITE}])?\z"
 
 _loaded: dict[int, object] = {}
 
@@ -34,6 +45,7 @@ def load_tokenizer(definition: str):
     return _loaded[key]
 
 
+@lru_cache(maxsize=8)
 def chunk_kind(definition: str) -> str:
     """How texts may be cut at spaces: ``spaced`` keeps the space with the word after
     it, ``bare`` drops it, ``whole`` means that texts must not be cut."""
@@ -63,7 +75,18 @@ def chunk_kind(definition: str) -> str:
     return "whole"
 
 
-def cut(texts: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+@lru_cache(maxsize=8)
+def _begins_with_space(definition: str) -> np.ndarray:
+    """For each token of a byte-level vocabulary, whether its text begins with a space."""
+    parts = json.loads(definition)
+    added = {token["id"] for token in parts.get("added_tokens") or []}
+    vocabulary = parts["model"]["vocab"]
+    begins = np.zeros(max([*vocabulary.values(), *added]) + 1, dtype=bool)
+    begins[[i for token, i in vocabulary.items() if token.startswith("Ġ") and i not in added]] = True
+    return begins
+
+
+def cut(texts: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut non-null texts into chunks: where the chunks of each text begin (and, last,
     where all end), the number of each chunk, and the distinct chunks by number."""
     texts = texts.cast(pa.large_string())
@@ -74,7 +97,7 @@ def cut(texts: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
             texts = pc.replace_substring(texts, "\n", " ")
         parts = pc.split_pattern(texts, " ")
         if kind == "spaced":
-            runs = pc.match_substring_regex(texts, r"[\s\x1c-\x1f\x{85}\p{Z}]{2}")
+            runs = pc.match_substring_regex(texts, f"[{_WHITE}]{{2}}")
             whole = pc.if_else(runs, texts, None)
             parts = pc.if_else(runs, pa.scalar([], parts.type), parts)
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())])
@@ -87,7 +110,7 @@ def cut(texts: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
             if pc.any(runs).as_py():
                 flat, bounds = _with_whole(flat, bounds, whole)
     coded = flat.dictionary_encode()
-    return bounds.astype(np.int64), coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    return bounds.astype(np.int64), coded.indices.to_numpy(), coded.dictionary
 
 
 def _with_whole(
@@ -109,14 +132,37 @@ def encode_chunks(tokenizer, chunks: list[str]) -> Iterator[list[int]]:
             yield found.ids
 
 
+def encode_distinct(chunks: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all chunks in one array, and where each chunk's begin and how many they are."""
+    tokenizer = load_tokenizer(definition)
+    lengths = np.zeros(len(chunks), dtype=np.int64)
+    starts = np.zeros(len(chunks), dtype=np.int64)
+    pools, rest = [np.empty(0, dtype=np.uint32)], np.arange(len(chunks))
+    if chunk_kind(definition) == "spaced":
+        spaced = pc.match_substring_regex(chunks, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        words, rest = np.flatnonzero(spaced), np.flatnonzero(~spaced)
+        ends = np.append(np.arange(0, len(words), CHUNKS_JOINED), len(words))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), chunks.take(pa.array(words)).cast(pa.string()))
+        joined = pc.binary_join(lists, "").to_pylist()
+        at_once = CHUNKS_AT_ONCE // CHUNKS_JOINED
+        for at in range(0, len(joined), at_once):
+            found = tokenizer.encode_batch_fast(joined[at : at + at_once], add_special_tokens=False)
+            pools += [np.array(own.ids, dtype=np.uint32) for own in found]
+        pools = [np.concatenate(pools)]
+        starts[words] = np.flatnonzero(_begins_with_space(definition)[pools[0]])
+        lengths[words] = np.diff(starts[words], append=len(pools[0]))
+    filled = len(pools[0])
+    for i, ids in zip(rest.tolist(), encode_chunks(tokenizer, chunks.take(pa.array(rest)).to_pylist())):
+        starts[i], lengths[i] = filled, len(ids)
+        filled += len(ids)
+        pools.append(np.array(ids, dtype=np.uint32))
+    return np.concatenate(pools), starts, lengths
+
+
 def encode(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """Per text its ids as unsigned 32-bit integers; a null text has none."""
-    tokenizer = load_tokenizer(definition)
     bounds, numbers, chunks = cut(pc.fill_null(texts, ""), chunk_kind(definition))
-    found = [np.array(ids, dtype=np.uint32) for ids in encode_chunks(tokenizer, chunks)]
-    lengths = np.array([len(ids) for ids in found], dtype=np.int64)
-    starts = np.cumsum(lengths) - lengths
-    pool = np.concatenate(found) if found else np.empty(0, dtype=np.uint32)
+    pool, starts, lengths = encode_distinct(chunks, definition)
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         own = numbers[lo:hi]
         size = lengths[own]

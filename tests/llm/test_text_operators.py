@@ -79,6 +79,28 @@ def test_chunked_encoding_equals_the_library(tokenizer_dir, texts, name):
         assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_chunks_encoded_in_one_string_keep_their_own_ids(tokenizer_dir, monkeypatch):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain = token_ids.load_tokenizer(definition)
+    rng = random.Random(6)
+    ends = ["", "\n", ".", "'s", "<|endoftext|>", "\u00a0", "\u3000x", "\tb", "Ġ", "é", "🙂", "12", "\x1c", "\x85"]
+    texts = [" ".join(f"w{rng.randrange(9**5)}" + rng.choice(ends) for _ in range(60)) + rng.choice(["", " ", "\n"]) for _ in range(200)]
+    texts += [" " + "".join(rng.choices(ends, k=3)) for _ in range(200)]
+    texts += [" ".join(f"{rng.randrange(9**6)}" for _ in range(200)) for _ in range(50)]
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, strings, **options):
+            given.extend(strings)
+            return plain.encode_batch_fast(strings, **options)
+
+    monkeypatch.setattr(token_ids, "load_tokenizer", lambda _: Counting())
+    for text, ids in zip(texts, token_ids.encode(pa.array(texts), definition), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(given) < 2000
+
+
 def test_token_counts_equal_the_library(spark, docs, no_docs, texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
