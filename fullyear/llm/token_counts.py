@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fullyear.llm.token_ids import chunk_kind, cut, encode_chunks, load_tokenizer
+from fullyear.llm.token_ids import cut, encode_chunks, load_tokenizer
 
 
 def whole_tokens(definition: str) -> frozenset[str]:
@@ -32,7 +32,7 @@ def whole_tokens(definition: str) -> frozenset[str]:
 
 def count_tokens(texts: pa.Array, definition: str, whole: frozenset[str]) -> np.ndarray:
     """Tokens of each text; a null text has none."""
-    bounds, numbers, distinct = cut(pc.fill_null(texts, ""), chunk_kind(definition))
+    bounds, numbers, distinct = cut(pc.fill_null(texts, ""), definition)
     chunks = distinct.to_pylist()
     counts = np.ones(len(chunks), dtype=np.int64)
     rest = [i for i, chunk in enumerate(chunks) if chunk not in whole]

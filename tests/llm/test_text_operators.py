@@ -101,6 +101,46 @@ def test_chunks_encoded_in_one_string_keep_their_own_ids(tokenizer_dir, monkeypa
     assert len(given) < 2000
 
 
+def test_byte_level_texts_are_cut_as_the_library_does(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain = token_ids.load_tokenizer(definition)
+    rng = random.Random(8)
+    # Made up for the test: letters, signs and white space in any order.
+    parts = [*" \n\t'srevltmdb1²,.ß中é🙂𝒳\u0301\u00a0\u3000\u200b\x1c\x85\x00ÿ", "  ", "'s", "'re", "'ll", " the"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    bounds, numbers, pieces = token_ids.cut(pa.array(texts), definition)
+    pieces = pieces.to_pylist()
+    for text, lo, hi in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        spans = [span for _, span in plain.pre_tokenizer.pre_tokenize_str(text)]
+        assert [pieces[i] for i in numbers[lo:hi]] == [text[a:b] for a, b in spans]
+    texts = [text + "<|endoftext|>" + other for text, other in zip(texts, texts[1:])]
+    for text, ids in zip(texts, token_ids.encode(pa.array(texts), definition), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_a_word_is_encoded_once_whatever_stands_beside_it(tokenizer_dir, monkeypatch):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, merges = token_ids.load_tokenizer(definition), token_ids.load_merges(definition)
+    words = [f" w{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(100)]
+    texts = ["".join(word + end for word in words) for end in ("", ",", ".", "...", "\n\n", " ", "'s", "%", "7", "\u00a0")]
+    given = []
+
+    class Counting:
+        token_to_id = merges.token_to_id
+
+        def encode_batch_fast(self, strings, **options):
+            given.extend(strings)
+            return merges.encode_batch_fast(strings, **options)
+
+    monkeypatch.setattr(token_ids, "load_merges", lambda _: Counting())
+    for text, ids in zip(texts, token_ids.encode(pa.array(texts), definition), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(given) == 1
+    assert len(given[0]) < 1.1 * len("".join(words)) + len(words)
+
+
 def test_token_counts_equal_the_library(spark, docs, no_docs, texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
