@@ -262,13 +262,14 @@ FROM (SELECT DISTINCT product_group, month FROM monthly_fact) p
 LEFT JOIN ({MEDIAN_INDEX_SQL}) m USING (product_group, month)
 """
 
+# Decimals are added, so that the sums don't depend on the order of the rows.
 SEASONAL_PROFILE_SQL = f"""
 SELECT product_group, month,
-       CASE WHEN sum(units_median) OVER g <> 0
-            THEN 12.0 * units_median / sum(units_median) OVER g END AS units_index,
-       CASE WHEN sum(revenue_median) OVER g <> 0
-            THEN 12.0 * revenue_median / sum(revenue_median) OVER g END AS revenue_index
-FROM ({PROFILE_MONTHS_SQL}) WINDOW g AS (PARTITION BY product_group)
+       CASE WHEN units_sum <> 0 THEN 12.0 * units_median / units_sum END AS units_index,
+       CASE WHEN revenue_sum <> 0 THEN 12.0 * revenue_median / revenue_sum END AS revenue_index
+FROM (SELECT *, (sum(units_median::DECIMAL(38,18)) OVER g)::DOUBLE AS units_sum,
+             (sum(revenue_median::DECIMAL(38,18)) OVER g)::DOUBLE AS revenue_sum
+      FROM ({PROFILE_MONTHS_SQL}) WINDOW g AS (PARTITION BY product_group))
 """
 
 PROFILE_TOTALS_SQL = f"""
